@@ -76,14 +76,16 @@ def decode_document(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def decode_payload(df: DataFrame, text_col: str = "value") -> DataFrame:
+def decode_payload(df: DataFrame, text_col: str = "value", keep_document: bool = False) -> DataFrame:
     """Adds decode_ok and the decoded payload columns to every row of ``df``.
 
     A row decodes when its text is one JSON object with no repeated field name and a
     readable timestamp_ms. Unknown fields are ignored. When decoding fails every payload
-    column is null.
+    column is null. ``keep_document`` keeps the parsed VARIANT as ``_doc``.
     """
     keep = [c for c in df.columns if c not in PAYLOAD_COLUMNS and c != "decode_ok"]
+    if keep_document:
+        keep = keep + [_DOC]
     return fence(decode_document(with_document(df, text_col), keep))
 
 

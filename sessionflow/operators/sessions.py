@@ -50,6 +50,7 @@ def ordered_scan(
     gap: int | None = None,
     bucket_width: int = DEFAULT_BUCKET,
     dedupe_on: Sequence[str] | None = None,
+    neighbours: Sequence[str] = (),
 ) -> DataFrame:
     """Orders each key's rows by ``order`` then ``ties`` and cuts sessions at gaps.
 
@@ -62,7 +63,8 @@ def ordered_scan(
     Adds: ``_seq`` (position in the session from 1), ``_session_rows``, ``_session_start``
     and ``_session_end`` (least and greatest order value of the session), ``_prev`` and
     ``_next`` (neighbours' order values within the session, null at its ends) and
-    ``_is_last``.
+    ``_is_last``. For every column ``c`` in ``neighbours`` it also adds ``_prev_c`` and
+    ``_next_c``, that column's value on the previous and next row of the session.
     """
     keys = list(keys)
     ties = list(ties)
@@ -80,11 +82,14 @@ def ordered_scan(
         rows = rows.withColumn("_copy", F.coalesce(copy & (t == F.lag(order).over(in_bucket)), F.lit(False)))
         rows = rows.where(~F.col("_copy")).drop("_copy")
 
+    neighbours = list(neighbours)
     rows = rows.select(
         "*",
         F.row_number().over(in_bucket).alias("_rn"),
         F.lag(order).over(in_bucket).alias("_prev_in"),
         F.lead(order).over(in_bucket).alias("_next_in"),
+        *[F.lag(c).over(in_bucket).alias(f"_prev_in_{c}") for c in neighbours],
+        *[F.lead(c).over(in_bucket).alias(f"_next_in_{c}") for c in neighbours],
     )
     if gap is None:
         in_start = F.lit(False)
@@ -97,6 +102,8 @@ def ordered_scan(
         F.min(order).alias("_bmin"),
         F.max(order).alias("_bmax"),
         F.array_sort(F.collect_list(F.when(in_start, start_entry))).alias("_in_starts"),
+        *[F.min_by(c, "_rn").alias(f"_bfirst_{c}") for c in neighbours],
+        *[F.max_by(c, "_rn").alias(f"_blast_{c}") for c in neighbours],
     )
 
     by_key = Window.partitionBy(*keys).orderBy(bucket)
@@ -111,6 +118,9 @@ def ordered_scan(
         F.lead("_bmin").over(by_key).alias("_next_bmin"),
         F.sum("_cnt").over(whole_key).alias("_key_rows"),
         F.max("_bmax").over(whole_key).alias("_key_max"),
+        "_cnt",
+        *[F.lag(f"_blast_{c}").over(by_key).alias(f"_prev_b_{c}") for c in neighbours],
+        *[F.lead(f"_bfirst_{c}").over(by_key).alias(f"_next_b_{c}") for c in neighbours],
     )
 
     prev_bmax = F.col("_prev_bmax")
@@ -140,6 +150,9 @@ def ordered_scan(
         "_next_bmin",
         "_key_rows",
         "_key_max",
+        "_cnt",
+        *[f"_prev_b_{c}" for c in neighbours],
+        *[f"_next_b_{c}" for c in neighbours],
         F.max("_last_start").over(before).alias("_carry_start"),
         F.min("_first_start").over(later).alias("_later_start"),
     )
@@ -169,6 +182,14 @@ def ordered_scan(
         F.when(grank > start_rank, F.coalesce(F.col("_prev_in"), prev_bmax)).alias("_prev"),
         F.when(grank < end_rank, F.coalesce(F.col("_next_in"), F.col("_next_bmin"))).alias("_next"),
         (grank == end_rank).alias("_is_last"),
+        *[
+            F.when(grank > start_rank, F.when(rn > 1, F.col(f"_prev_in_{c}")).otherwise(F.col(f"_prev_b_{c}"))).alias(f"_prev_{c}")
+            for c in neighbours
+        ],
+        *[
+            F.when(grank < end_rank, F.when(rn < F.col("_cnt"), F.col(f"_next_in_{c}")).otherwise(F.col(f"_next_b_{c}"))).alias(f"_next_{c}")
+            for c in neighbours
+        ],
     )
     return out
 

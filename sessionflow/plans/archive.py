@@ -115,3 +115,19 @@ def backfill_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
         "previous_timestamp_iso",
     )
 
+
+
+# Reference SQL (DuckDB) for the archive outcome counts.
+ARCHIVE_REJECT_COUNTS_SQL = """
+SELECT outcome, count(*) AS "rows" FROM (
+  SELECT CASE
+    WHEN event_params IS NULL THEN 'missing_event_params'
+    WHEN event_params.test_event IS NULL THEN 'missing_test_event'
+    WHEN event_params.page_title IS NULL OR length(event_params.page_title) = 0 THEN 'missing_page_title'
+    WHEN event_params.test_event THEN 'test_event'
+    WHEN timestamp_ms IS NULL THEN 'missing_timestamp'
+    WHEN user_id IS NULL THEN 'missing_key'
+    ELSE 'kept' END AS outcome
+  FROM page_view_archive)
+GROUP BY outcome
+"""

@@ -196,3 +196,71 @@ def next_commits(processed: DataFrame, group: str) -> DataFrame:
         F.current_timestamp().alias("commit_ts"),
         F.lit(None).cast("string").alias("metadata"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+
+HOT_KEY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, record_key FROM page_view_records),
+k AS (SELECT record_key, count(*) AS records FROM r GROUP BY record_key),
+t AS (SELECT sum(records) AS total FROM k)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, record_key ASC NULLS LAST) AS INTEGER) AS rank,
+       record_key, records, CAST(records AS DOUBLE) / CAST(total AS DOUBLE) AS share
+FROM k, t
+ORDER BY rank
+LIMIT 20
+"""
+
+RETRIED_DUPLICATES_SQL = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, record_key, value, arrival_ts
+           FROM page_view_records WHERE value IS NOT NULL)
+SELECT record_key, value, count(*) AS copies, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM r GROUP BY record_key, value HAVING count(*) >= 2
+"""
+
+CONSUMER_LAG_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, kafka_partition ORDER BY commit_ts DESC, committed_offset DESC) AS rn,
+         max(commit_ts) OVER (PARTITION BY group_id, kafka_partition) AS last_ts
+  FROM offset_commits),
+p AS (SELECT group_id, kafka_partition, committed_offset AS resume_offset, last_ts AS last_commit_ts FROM ranked WHERE rn = 1),
+r AS (SELECT DISTINCT kafka_partition, kafka_offset FROM page_view_records),
+e AS (SELECT kafka_partition, max(kafka_offset) + 1 AS log_end_offset FROM r GROUP BY kafka_partition),
+l AS (SELECT p.group_id, p.kafka_partition, count(r.kafka_offset) AS lag_records
+      FROM p LEFT JOIN r ON r.kafka_partition = p.kafka_partition AND r.kafka_offset >= p.resume_offset
+      GROUP BY p.group_id, p.kafka_partition)
+SELECT p.group_id, p.kafka_partition, p.resume_offset, p.last_commit_ts, e.log_end_offset, l.lag_records
+FROM p LEFT JOIN e ON e.kafka_partition = p.kafka_partition
+JOIN l ON l.group_id = p.group_id AND l.kafka_partition = p.kafka_partition
+"""
+
+OFFSET_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset FROM page_view_records),
+n AS (SELECT kafka_partition, kafka_offset,
+             lead(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS nxt FROM r)
+SELECT kafka_partition, kafka_offset + 1 AS gap_start, nxt - 1 AS gap_end, nxt - kafka_offset - 1 AS missing
+FROM n WHERE nxt - kafka_offset > 1
+"""
+
+COMMIT_RESETS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, kafka_partition, commit_ts, committed_offset FROM offset_commits),
+l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, kafka_partition ORDER BY commit_ts, committed_offset) AS previous_offset
+      FROM c)
+SELECT group_id, kafka_partition, commit_ts, committed_offset, previous_offset, previous_offset - committed_offset AS rewind
+FROM l WHERE committed_offset < previous_offset
+"""
+
+RESUME_FROM_COMMITS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY kafka_partition ORDER BY commit_ts DESC, committed_offset DESC) AS rn
+  FROM offset_commits WHERE group_id = 'dwell-sessions'),
+p AS (SELECT kafka_partition, committed_offset FROM ranked WHERE rn = 1)
+SELECT DISTINCT r.kafka_partition, r.kafka_offset, r.record_key, r.value, r.arrival_ts
+FROM page_view_records r JOIN p ON r.kafka_partition = p.kafka_partition AND r.kafka_offset >= p.committed_offset
+"""
+
+LAND_TOPIC_RECORDS_SQL = """
+SELECT DISTINCT kafka_partition, kafka_offset, record_key, value, arrival_ts,
+       CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_date
+FROM page_view_records
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.time import iso_from_millis, iso_from_timestamp, seconds_between
 from sessionflow.operators.sessions import ordered_scan, session_id
+from sessionflow.session import staged
 
 SESSION_GAP_MS = 60_000
 ARRIVAL_BUCKET_US = 60_000_000
@@ -89,6 +90,7 @@ def sessions_by_arrival(
         F.col("_session_end").alias("_arrival_end"),
         F.col("_session_rows").alias("_arrival_rows"),
     )
+    cut = staged(cut, "arrival-sessions")
     return ordered_scan(cut, [key, "_arrival_start"], "timestamp_ms", ties, gap=None, bucket_width=SESSION_GAP_MS)
 
 

@@ -10,7 +10,7 @@ from sessionflow.operators.quality import reject_reason
 from sessionflow.plans.files import LINE_TIES, clean_lines
 from sessionflow.plans.records import clean_views
 from sessionflow.schema import PAYLOAD_COLUMNS, RECORD_ID
-from sessionflow.session import work_dir
+from sessionflow.session import staged, work_dir
 from sessionflow.sources.tables import read_archive, read_lines, read_records
 
 # Tie order of archive rows with equal timestamp_ms, nulls first.
@@ -101,7 +101,7 @@ def backfill_views(archive: DataFrame, lines: DataFrame, records: DataFrame) ->
 def backfill_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One session history from the archive, the landing files and the topic together."""
     views = backfill_views(read_archive(spark, tables_dir), read_lines(spark, tables_dir), read_records(spark, tables_dir))
-    scanned = sessions_by_event_time(views, key="group_key", ties=["_t1", "_a", "_f", "_k"])
+    scanned = sessions_by_event_time(staged(views, "backfill-views"), key="group_key", ties=["_t1", "_a", "_f", "_k"])
     enriched = scanned.select("source", "row_ref", "group_key", *enriched_columns(event_time_session_id()))
     return enriched.select(
         "source",

@@ -20,6 +20,7 @@ from sessionflow.operators.enrich import (
 )
 from sessionflow.operators.sessions import ordered_scan
 from sessionflow.plans.records import clean_views
+from sessionflow.plans.views import staged_clean_views
 from sessionflow.schema import RECORD_ID
 from sessionflow.sources.tables import read_records
 
@@ -28,7 +29,7 @@ GAP_SWEEP_SECONDS = (60, 1_800, 21_600)
 
 def session_views(spark: SparkSession, tables_dir: str, neighbours: tuple[str, ...] = ()) -> DataFrame:
     """Clean views with their event-time session (60 s gap) and time on page."""
-    views = clean_views(read_records(spark, tables_dir), dedupe=False)
+    views = staged_clean_views(read_records(spark, tables_dir))
     scanned = sessions_by_event_time(views, dedupe_on=RECORD_ID) if not neighbours else ordered_scan(
         views, ["group_key"], "timestamp_ms", ["kafka_partition", "kafka_offset"], gap=SESSION_GAP_MS,
         bucket_width=SESSION_GAP_MS, dedupe_on=RECORD_ID, neighbours=neighbours,
@@ -138,11 +139,16 @@ def dwell_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct keys per page and UTC day (HyperLogLog++, 1% standard error)."""
+    """Approximate distinct keys per page and UTC day.
+
+    Uses mergeable HLL sketches (2^14 buckets, about 0.8% standard error), which count
+    small groups exactly and combine on the map side.
+    """
+    sketch = F.hll_sketch_agg("group_key", 14)
     return (
         session_views(spark, tables_dir)
         .groupBy("page_id", utc_date_of_millis(F.col("timestamp_ms")).alias("day"))
-        .agg(F.approx_count_distinct("group_key", 0.01).alias("visitors"))
+        .agg(F.hll_sketch_estimate(sketch).alias("visitors"))
     )
 
 
@@ -233,7 +239,7 @@ def sessions_per_key_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_gap_sweep(spark: SparkSession, tables_dir: str, gaps_seconds=GAP_SWEEP_SECONDS) -> DataFrame:
     """Session counts, single-view sessions and largest session under several gaps."""
-    views = clean_views(read_records(spark, tables_dir), dedupe=False)
+    views = staged_clean_views(read_records(spark, tables_dir))
     results = None
     for gap in gaps_seconds:
         scanned = sessions_by_event_time(views, gap_ms=gap * 1000, dedupe_on=RECORD_ID)

@@ -24,7 +24,7 @@ from sessionflow.operators.enrich import (
 )
 from sessionflow.plans.records import CLEAN_COLUMNS, clean_views, decoded_records, write_quarantine
 from sessionflow.schema import RECORD_COLUMNS, RECORD_ID
-from sessionflow.session import work_dir
+from sessionflow.session import staged, work_dir
 from sessionflow.sources.tables import read_records
 
 ENRICHED_ID = ["kafka_partition", "kafka_offset", "group_key"]
@@ -47,9 +47,14 @@ def enrich_arrival_time(views: DataFrame, clock: Column | None = None, gap_ms: i
     return scanned.select(*ENRICHED_ID, *enriched_columns(arrival_session_id(), clock))
 
 
+def staged_clean_views(records: DataFrame) -> DataFrame:
+    """Clean views written once, so a session scan does not decode the records twice."""
+    return staged(clean_views(records, dedupe=False), "clean-views")
+
+
 def enriched_views(records: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Enriched page views straight from topic records, without writing anything."""
-    return enrich_event_time(clean_views(records, dedupe=False), clock)
+    """Enriched page views from topic records."""
+    return enrich_event_time(staged_clean_views(records), clock)
 
 
 # JSON output.
@@ -139,7 +144,7 @@ def enriched_page_views(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assigns every clean view to a per-key session by event time with a 60 s gap."""
-    scanned = event_time_sessions(clean_views(read_records(spark, tables_dir), dedupe=False))
+    scanned = event_time_sessions(staged_clean_views(read_records(spark, tables_dir)))
     return scanned.select(
         "kafka_partition",
         "kafka_offset",
@@ -154,7 +159,7 @@ def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sessionize_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assigns clean views to per-key sessions cut on arrival time (60 s gap)."""
-    scanned = sessions_by_arrival(clean_views(read_records(spark, tables_dir), dedupe=False), dedupe_on=RECORD_ID)
+    scanned = sessions_by_arrival(staged_clean_views(read_records(spark, tables_dir)), dedupe_on=RECORD_ID)
     return scanned.select(
         "kafka_partition",
         "kafka_offset",
@@ -169,7 +174,7 @@ def sessionize_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each view's position in its session and the time of the view before it."""
-    scanned = event_time_sessions(clean_views(read_records(spark, tables_dir), dedupe=False))
+    scanned = event_time_sessions(staged_clean_views(read_records(spark, tables_dir)))
     return scanned.select(
         "kafka_partition",
         "kafka_offset",
@@ -182,7 +187,7 @@ def page_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time on page of every clean view and whether it is its session's last."""
-    scanned = event_time_sessions(clean_views(read_records(spark, tables_dir), dedupe=False))
+    scanned = event_time_sessions(staged_clean_views(read_records(spark, tables_dir)))
     return scanned.select(
         "kafka_partition",
         "kafka_offset",
@@ -208,7 +213,7 @@ def dedupe_retried_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched page views with producer retries removed (first delivery kept)."""
     clean = decoded_records(read_records(spark, tables_dir)).where(F.col("reject_reason").isNull())
     views = clean.select(*CLEAN_COLUMNS).join(first_deliveries(clean), on=RECORD_ID, how="left_semi")
-    return enrich_event_time(views)
+    return enrich_event_time(staged(views, "first-deliveries"))
 
 
 def json_lines_output(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Times print in UTC, duplicate JSON keys make a record
 # undecodable, and adaptive execution re-plans joins and splits skewed partitions.
@@ -57,3 +57,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new Parquet folder under the checkpoint root and reads it back.
+
+    This cuts the lineage where a later plan reads its input twice (the session scan reads
+    rows and a per-bucket summary of them): both branches then read the written columns
+    they need instead of recomputing decoding and earlier scans.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -253,3 +253,19 @@ def session_gap_sweep(spark: SparkSession, tables_dir: str, gaps_seconds=GAP_SWE
         )
         results = one if results is None else results.unionByName(one)
     return results
+
+
+def engagement_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of day: views, sessions started, and total and mean time on page.
+
+    Shows when visits are longest, to schedule releases and to read dwell figures against
+    the daily traffic cycle.
+    """
+    viewed = session_views(spark, tables_dir)
+    hour = F.hour(F.timestamp_millis("timestamp_ms")).alias("hour_of_day")
+    return viewed.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("views"),
+        F.count_if(F.col("_seq") == 1).alias("sessions_started"),
+        F.sum("dwell").alias("total_dwell_seconds"),
+        F.avg("dwell").alias("avg_dwell_seconds"),
+    )

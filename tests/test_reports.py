@@ -112,3 +112,12 @@ def test_page_title_catalog(spark, data_dir):
     for page, counts in titles.items():
         best = min(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-32-be")))
         assert got[page] == (best[0], best[1], sum(counts.values()), len(counts))
+
+
+def test_engagement_by_hour_adds_up(spark, enriched):
+    tables, rows = enriched
+    out = reports.engagement_by_hour(spark, tables).collect()
+    assert sum(r["views"] for r in out) == len(rows)
+    assert sum(r["sessions_started"] for r in out) == len(sessions_of(rows))
+    assert all(0 <= r["hour_of_day"] <= 23 for r in out)
+    assert abs(sum(r["total_dwell_seconds"] for r in out) - sum(r["time_spent_on_page_seconds"] for r in rows)) < 1e-6

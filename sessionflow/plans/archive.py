@@ -117,7 +117,7 @@ def backfill_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the archive outcome counts.
+# Expected archive outcome counts as DuckDB SQL.
 ARCHIVE_REJECT_COUNTS_SQL = """
 SELECT outcome, count(*) AS "rows" FROM (
   SELECT CASE

@@ -198,7 +198,7 @@ def next_commits(processed: DataFrame, group: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+# Expected results of the jobs above as DuckDB SQL, over tables registered under their names.
 
 HOT_KEY_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, record_key FROM page_view_records),

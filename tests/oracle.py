@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the Parquet tables and compares it with Spark rows."""
+"""Runs expected-result SQL in DuckDB over the Parquet tables and compares it with Spark rows."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import reference_decoder
+import plain_decoder
 from records import payload, records
 from sessionflow.operators.decode import decode_payload
 from sessionflow.plans.records import decoded_records, outcome_counts, record_outcomes
@@ -87,7 +87,7 @@ def test_decoder_matches_plain_python_decoder(spark, data_dir, folder):
     rows = decode_payload(recs).select("value", "decode_ok", "event_name", "user_id", "page_id", "timestamp_ms", "event_params").collect()
     mismatches = 0
     for row in rows:
-        want = reference_decoder.decode(row["value"])
+        want = plain_decoder.decode(row["value"])
         got = (row["decode_ok"], row["event_name"], row["user_id"], row["page_id"], row["timestamp_ms"],
                tuple(row["event_params"]) if row["event_params"] is not None else None)
 

@@ -105,3 +105,42 @@ def test_merging_panes_keeps_the_final_row_and_is_idempotent(spark):
     assert once.count() == 14
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.where(~F.col("is_final")).count() == 0
+
+
+def direct_panes(times):
+    """Pane of each view of one session by the sequential rule, in arrival order."""
+    out, pane, anchor = [], 0, None
+    for t in times:
+        if anchor is None or t >= anchor + 30000:
+            pane, anchor = pane + 1, t
+        out.append(pane)
+    return out
+
+
+def test_chunked_walk_of_a_long_dense_segment(spark):
+    # Made-up crawler: a view every 0.3 to 9 s for 40 minutes, never pausing 30 s.
+    import random
+
+    from sessionflow.operators.panes import first_panes
+
+    rng = random.Random(7)
+    base, t, times = 1_700_000_000_000, 0, []
+    while t < 40 * 60_000:
+        times.append(base + t)
+        t += rng.randint(300, 9_000)
+    rows = [(0, i, "crawler", payload(user="crawler", ts=ts), ts) for i, ts in enumerate(times)]
+    views = clean_views(records(spark, rows), dedupe=False)
+    want = direct_panes(times)
+    for chunk_ms in (60_000, 600_000, 86_400_000):
+        got = {r["kafka_offset"]: r["_pane"] for r in first_panes(views, chunk_ms=chunk_ms).collect()}
+        assert [got[i] for i in range(len(times))] == want
+
+
+def test_chunk_width_does_not_change_panes(spark, small):
+    from sessionflow.operators.panes import first_panes
+    from sessionflow.sources.tables import read_records
+
+    views = clean_views(read_records(spark, small), dedupe=False)
+    a = {(r["kafka_partition"], r["kafka_offset"]): r["_pane"] for r in first_panes(views, chunk_ms=60_000).collect()}
+    b = {(r["kafka_partition"], r["kafka_offset"]): r["_pane"] for r in first_panes(views, chunk_ms=86_400_000).collect()}
+    assert a == b

@@ -236,14 +236,27 @@ def keyed_records(views: DataFrame) -> DataFrame:
     return views.select("kafka_partition", "kafka_offset", F.col("group_key").alias("key"), keyed_payload().alias("value"))
 
 
-def keyed_topic_publish(spark: SparkSession, tables_dir: str, sink=None) -> DataFrame:
-    """Clean views as keyed JSON records for a downstream topic.
+def write_keyed_folder(keyed: DataFrame, path: str) -> None:
+    """Writes (key, value) records as UTF-8 bytes to a folder laid out like a topic dump."""
+    keyed.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")).write.mode(
+        "errorifexists"
+    ).parquet(path)
+
+
+def keyed_topic_publish(spark: SparkSession, tables_dir: str, sink=None, output_dir: str | None = None) -> DataFrame:
+    """Clean views as keyed JSON records for a downstream topic, keyed by user.
 
     ``sink`` is a callable that writes the (key, value) DataFrame, such as
     :func:`sessionflow.sources.kafka.write_topic` bound to a broker and topic. Without one
-    the records are returned unwritten.
+    the records go, as UTF-8 key and value bytes, to a folder under ``output_dir`` (a new
+    folder under the checkpoint root by default). Returns the published records.
     """
     out = keyed_records(clean_views(read_records(spark, tables_dir)))
+    path = f"{output_dir or work_dir(spark, 'keyed-topic')}/records"
+    out.write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
     if sink is not None:
-        sink(out.select("key", "value"))
-    return out
+        sink(written.select("key", "value"))
+    else:
+        write_keyed_folder(written.select("key", "value"), f"{path}-topic")
+    return written

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.plans.files import LINE_TIES, enrich_lines, line_outcomes
+from sessionflow.plans.files import enrich_lines, line_outcomes
 from sessionflow.schema import LINE_ID, PAYLOAD_COLUMNS
 from sessionflow.session import configure
 from sessionflow.streaming.topic import run
@@ -70,6 +70,3 @@ def replay_landing_folder(spark: SparkSession, folder: str, work: str, files_per
     enriched = enrich_lines(kept.select(*LINE_ID, "file_mtime", "group_key", *PAYLOAD_COLUMNS))
     enriched.write.mode("overwrite").parquet(f"{work}/views")
     return spark.read.parquet(f"{work}/views")
-
-
-__all__ = ["LINE_TIES", "read_landing_lines", "land_lines", "replay_landing_folder"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Defaults of the demo producer: nine users, fourteen pages, three traffic sources,
+# Default generator settings: nine users, fourteen pages, three traffic sources,
 # engaged time from 0 to 300 seconds and one test event in five.
 USERS = 9
 PAGES = 14
@@ -40,7 +40,7 @@ def generate_page_views(
     """Topic-record rows of synthetic page views, keyed by user.
 
     Views are ``spacing_ms`` apart on average across all users. Titles are drawn
-    independently of the page, as the demo producer does.
+    independently of the page.
     """
     base = spark.range(0, rows, numPartitions=partitions) if partitions else spark.range(0, rows)
     ts = F.lit(start_ms) + F.col("id") * F.lit(spacing_ms) + F.pmod(_draw(7, seed), F.lit(spacing_ms))

@@ -1,4 +1,4 @@
-"""Pane replays checked against hand-derived and published examples."""
+"""Pane replays checked against worked examples and a direct sequential replay."""
 
 from pyspark.sql import functions as F
 
@@ -8,9 +8,9 @@ from sessionflow.plans.panes import merge_panes
 from sessionflow.plans.records import clean_views
 from sessionflow.plans.views import enrich_arrival_time
 
-# Fourteen page views recovered from the published sample output: user, page, time (ms),
-# engaged time, published sequence and dwell (discarding panes), and the final-session
-# sequence and dwell. Arrival equals the view time.
+# A worked example of fourteen made-up page views: user, page, time (ms), engaged time,
+# the expected sequence and dwell under discarding panes, and the expected sequence and
+# dwell in final sessions. Arrival equals the view time.
 SAMPLE = [
     ("user_8", "page_14", 1765706941227, 289, 1, 289.0, 1, 289.0),
     ("user_4", "page_12", 1765706947233, 111, 1, 27.056, 1, 27.056),
@@ -39,7 +39,7 @@ def by_page(rows):
     return {(r["group_key"], r["page_id"]): (r["sequence_number"], r["time_spent_on_page_seconds"]) for r in rows}
 
 
-def test_discarding_panes_reproduce_the_published_sample(spark):
+def test_discarding_panes_of_the_worked_example(spark):
     out = discarding_panes(sample_views(spark)).collect()
     assert len(out) == 14
     assert len({(r["group_key"], r["session_id"]) for r in out}) == 10
@@ -48,14 +48,14 @@ def test_discarding_panes_reproduce_the_published_sample(spark):
     assert by_page(out) == expected
 
 
-def test_final_sessions_of_the_sample(spark):
+def test_final_sessions_of_the_worked_example(spark):
     out = enrich_arrival_time(sample_views(spark)).collect()
     assert len({r["session_id"] for r in out}) == 8
     expected = {(u, p): (fs, fd) for u, p, _ts, _e, _s, _d, fs, fd in SAMPLE}
     assert by_page(out) == expected
 
 
-def test_accumulating_panes_of_the_sample(spark):
+def test_accumulating_panes_of_the_worked_example(spark):
     out = accumulating_panes(sample_views(spark)).collect()
     final = [r for r in out if r["is_final"]]
     early = [r for r in out if not r["is_final"]]

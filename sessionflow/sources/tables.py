@@ -22,10 +22,13 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs are read in many splits and pass through unchanged; a small table stored
     as one row group would otherwise decode in a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context leave the input as read.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:

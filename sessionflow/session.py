@@ -53,10 +53,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    file_system, hadoop_path = _file_system(spark, path)
+    return bool(file_system.exists(hadoop_path))
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -64,9 +67,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage where a later plan reads its input twice (the session scan reads
     rows and a per-bucket summary of them): both branches then read the written columns
-    they need instead of recomputing decoding and earlier scans.
+    they need instead of recomputing decoding and earlier scans. The folder is removed when
+    the application ends, since DataFrames built on it may be read until then.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    file_system, hadoop_path = _file_system(spark, path)
+    file_system.deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -93,16 +93,41 @@ def settle(units: DataFrame, seed: int) -> DataFrame:
         start = F.struct(F.element_at("units", 1).alias("open"), F.slice("units", 1, 0).alias("settled"))
         state = F.aggregate(F.slice("units", F.lit(2), F.size("units")), start, transfer)
         states = staged(gathered.select("source", state.alias("state")), "pivotal-blocks")
-        settled.append(states.select(F.explode("state.settled").alias("unit")))
+        settled.append(states.select("source", F.explode("state.settled").alias("unit")))
         open_units = states.select("source", *[f"state.open.{field}" for field in fields[1:4]])
         if blocks >= most:
             break
         blocks, level = blocks * BLOCK, level + 1
     # One unit per source is left, rounded to the nearer side.
-    last = states.select(F.col("state.open").alias("unit")).withColumn("unit", F.col("unit").withField("share", F.round("unit.share")))
+    last = states.select("source", F.col("state.open").alias("unit")).withColumn("unit", F.col("unit").withField("share", F.round("unit.share")))
     for part in settled:
-        last = last.union(part)
-    return last.select("unit.row", F.col("unit.share").cast("long").alias("extra"))
+        last = last.unionByName(part)
+    rounded = last.select("source", "unit.row", "unit.size", F.col("unit.share").cast("long").alias("extra"))
+    return balance(staged(rounded, "pivotal-choices"), units)
+
+
+def balance(chosen: DataFrame, units: DataFrame, rounds: int = 3) -> DataFrame:
+    """Turns the choice of up to ``rounds`` documents a source, each of about the words still missing or over."""
+    wanted = units.groupBy("source").agg(F.sum(F.col("size") * F.col("share")).alias("wanted"))
+    for _ in range(rounds):
+        taken = chosen.groupBy("source").agg(F.sum(F.col("size") * F.col("extra")).alias("taken"))
+        over = staged(
+            taken.join(wanted, taken["source"].eqNullSafe(wanted["source"])).select(taken["source"], (F.col("taken") - F.col("wanted")).alias("over")),
+            "source-gaps",
+        )
+        # Dropping a taken document lowers the excess by its size, taking another one raises it.
+        after = F.abs(F.col("over") + F.when(F.col("extra") == 1, -F.col("size")).otherwise(F.col("size")))
+        turned = staged(
+            chosen.join(over, chosen["source"].eqNullSafe(over["source"]))
+            .where(after < F.abs("over"))
+            .groupBy(chosen["source"])
+            .agg(F.min(F.struct(after.alias("after"), "row")).alias("best"))
+            .select(F.col("best.row").alias("row"), F.lit(True).alias("turned")),
+            "turned-choices",
+        )
+        extra = F.when(F.col("turned"), 1 - F.col("extra")).otherwise(F.col("extra"))
+        chosen = staged(chosen.join(turned, "row", "left").select("source", "row", "size", extra.alias("extra")), "pivotal-choices")
+    return chosen.select("row", "extra")
 
 
 def mix_sources(
@@ -120,7 +145,8 @@ def mix_sources(
     taken``, with sizes in words. Every document of a source is taken target / source_size
     times on average. The whole part is certain; the fraction is settled by pivotal steps
     within blocks of about 128 documents, whose open units meet again in fewer blocks until
-    one is left per source. A source therefore misses its target by half a document at most.
+    one is left per source. What that one's rounding adds or leaves out is made up by documents
+    of about that size.
 
     Null text has size 0; null is a source of its own. Documents of size 0 take the whole
     part, or 1 where their source has no words at all. Draws are hashes of the row's place in

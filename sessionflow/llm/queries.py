@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.llm.copies import exact_copies
+from sessionflow.llm.languages import fit_languages, identify_languages
 from sessionflow.llm.lines import drop_shared_lines
 from sessionflow.llm.mixing import mix_sources
+from sessionflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+
+TOXIC_FROM = 0.3
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
+def fold(ids: str, folds: int) -> Column:
+    """A fixed fold per document, by which rows are held out of training."""
+    return F.crc32(F.col(ids).cast("string").cast("binary")) % folds
+
+
 def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines found in ten or more documents are dropped everywhere; one digest row per document."""
     cleaned = drop_shared_lines(read(spark, tables_dir, "documents"), min_documents=10)
@@ -28,3 +37,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the document of it that stays."""
     return exact_copies(read(spark, tables_dir, "documents")).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    """Trained on labelled documents, without the quarter that is held out."""
+    documents, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    training = documents.select("doc_id", "text").where(fold("doc_id", 4) != 2)
+    return fit_toxicity(training.join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    scores = score_toxicity(read(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    return scores.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the documents."""
+    documents = read(spark, tables_dir, "documents")
+    model = fit_languages(documents.where(fold("doc_id", 3) != 1))
+    return identify_languages(documents, model).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")

@@ -62,7 +62,7 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Writes ``df`` to a new Parquet folder under the checkpoint root and reads it back.
 
     This cuts the lineage where a later plan reads its input twice (the session scan reads
@@ -72,7 +72,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     file_system, hadoop_path = _file_system(spark, path)
     file_system.deleteOnExit(hadoop_path)
     return spark.read.schema(df.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from sessionflow.llm.copies import exact_copies
 from sessionflow.llm.languages import fit_languages, identify_languages
 from sessionflow.llm.lines import drop_shared_lines
 from sessionflow.llm.mixing import mix_sources
+from sessionflow.llm.packing import pack_documents
+from sessionflow.llm.tokens import read_tokens, write_tokens
 from sessionflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from sessionflow.session import work_dir
 
 TOXIC_FROM = 0.3
 
@@ -57,3 +62,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read(spark, tables_dir, "documents")
     model = fit_languages(documents.where(fold("doc_id", 3) != 1))
     return identify_languages(documents, model).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents as token ids in document order, and reads the files back."""
+    path = work_dir(spark, "token-files")
+    write_tokens(read(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens."""
+    return pack_documents(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -17,7 +17,9 @@ from sessionflow.llm.rows import keyed, text_column
 
 WORDS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 18
-DIMENSIONS = 8
+DIMENSIONS = 4
+# The share of a text's words that decides its score.
+TOP_SHARE = 0.02
 # Words whose scores a task remembers before it starts afresh, about 60 MB.
 CACHED_WORDS = 400_000
 
@@ -31,88 +33,110 @@ def subwords(word: str) -> list[int]:
 
 @dataclass
 class ToxicityModel:
-    """Log odds of toxicity each subword adds, the constant part, and the share of toxic training texts."""
+    """Log odds of toxicity per subword, and how a text's words become its score.
+
+    A word's odds are the softmax layer's answer to the average of its subword vectors, so the
+    layer is folded into one number per subword. A text is judged by the most toxic share of
+    its words: an insult counts alike in a short text and, if repeated at that rate, a long one.
+    """
 
     subword_odds: np.ndarray
     bias: float
-    share: float
+    slope: float
+    offset: float
 
     def word_odds(self, word: str) -> float:
-        return float(self.subword_odds[subwords(word)].mean())
+        return self.bias + float(self.subword_odds[subwords(word)].mean())
 
-    def score(self, texts: Iterator[str]) -> Iterator[float]:
-        """Probability per text; texts without a word get the training share."""
+    def evidence(self, texts: Iterable[str]) -> Iterator[float]:
+        """Mean log odds of each text's most toxic words; 0 without words."""
         known: dict[str, float] = {}
         for text in texts:
             counts = Counter(WORDS.findall(text.lower()))
-            if not counts:
-                yield self.share
-                continue
             if len(known) > CACHED_WORDS:
                 known.clear()
-            total = 0.0
-            for word, times in counts.items():
-                odds = known.get(word)
-                if odds is None:
-                    odds = known[word] = self.word_odds(word)
-                total += odds * times
-            yield float(1 / (1 + np.exp(-np.clip(self.bias + total / counts.total(), -50, 50))))
-
-
-def bag(text: str, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The text's subword buckets and their weights: each word counts alike, as the mean of its subwords."""
-    counts = Counter(WORDS.findall(text.lower()))
-    if not counts:
-        return np.zeros(1, int), np.zeros(1)
-    for word in counts:
-        if word not in known:
-            known[word] = np.array(subwords(word))
-    parts = [known[word] for word in counts]
-    weights = np.repeat([times / counts.total() / len(part) for times, part in zip(counts.values(), parts, strict=True)], [len(part) for part in parts])
-    buckets, places = np.unique(np.concatenate(parts), return_inverse=True)
-    return buckets, np.bincount(places, weights)
-
-
-def train(texts: list[str], toxic: list[int], epochs: int = 12, batch: int = 64, rate: float = 0.5, seed: int = 0) -> ToxicityModel:
-    """Trains subword vectors and the softmax over their average jointly, by AdaGrad on mini-batches."""
-    labels = np.array(toxic, int)
-    if len(set(toxic)) < 2:
-        share = float(labels.mean()) if len(labels) else 0.0
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log((share + 1e-6) / (1 - share + 1e-6))), share)
-    known: dict[str, np.ndarray] = {}
-    bags = [bag(text, known) for text in texts]
+            for word in counts.keys() - known.keys():
+                known[word] = self.word_odds(word)
+            odds = np.repeat([known[word] for word in counts], list(counts.values())) if counts else np.zeros(1)
+            most = max(1, int(len(odds) * TOP_SHARE))
+            yield float(np.partition(odds, -most)[-most:].mean())
+
+    def score(self, texts: Iterable[str]) -> Iterator[float]:
+        """Probability of toxicity per text."""
+        for evidence in self.evidence(texts):
+            yield float(sigmoid(self.slope * evidence + self.offset))
+
+
+def sigmoid(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+
+
+def train(texts: list[str], toxic: list[int], steps: int = 30, seed: int = 0) -> ToxicityModel:
+    """Trains subword vectors and the softmax over their average jointly, then the text's score.
+
+    Every distinct word is an example, weighted by the toxic and the clean texts it is in. A
+    quarter of the texts is kept from that to fit how words make up a text's score.
+    """
+    share = (sum(toxic) + 0.5) / (len(toxic) + 1)
+    neutral = ToxicityModel(np.zeros(BUCKETS), 0.0, 0.0, float(np.log(share / (1 - share))))
+    learn = [at for at in range(len(texts)) if at % 4]
+    number = Counter(toxic[at] for at in learn)
+    if len(number) < 2:
+        return neutral
+    found = {0: Counter(), 1: Counter()}
+    for at in learn:
+        found[toxic[at]].update(set(WORDS.findall(texts[at].lower())))
+    words = sorted(found[0].keys() | found[1].keys())
+    if not words:
+        return neutral
+    grams = [subwords(word) for word in words]
+    sizes = np.array([len(part) for part in grams], np.int32)
+    buckets = np.concatenate(grams)
+    starts, owners = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(words)), sizes)
+    order = np.argsort(buckets, kind="stable")
+    used, first = np.unique(buckets[order], return_index=True)
+    by_bucket = owners[order]
+    even = (1 / sizes[:, None]).astype(np.float32)
+    # Both labels weigh alike in total.
+    seen = np.array([[found[0][word], found[1][word] * number[0] / number[1]] for word in words], np.float32)
     draws = np.random.default_rng(seed)
-    vectors = draws.normal(0, 0.1, (BUCKETS, DIMENSIONS))
-    layer, bias = draws.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
-    seen = [np.full(part.shape, 1e-8) for part in (vectors, layer, bias)]
-    for _ in range(epochs):
-        order = draws.permutation(len(bags))
-        for chosen in np.array_split(order, max(1, len(order) // batch)):
-            buckets, places = np.unique(np.concatenate([bags[i][0] for i in chosen]), return_inverse=True)
-            weights = np.concatenate([bags[i][1] for i in chosen])
-            starts = np.cumsum([0] + [len(bags[i][0]) for i in chosen[:-1]])
-            means = np.add.reduceat(vectors[buckets][places] * weights[:, None], starts)
-            odds = means @ layer + bias
-            error = np.exp(odds - odds.max(1, keepdims=True))
-            error = error / error.sum(1, keepdims=True) - np.eye(2)[labels[chosen]]
-            error /= len(chosen)
-            back = np.repeat(error @ layer.T, np.diff([*starts, len(weights)]), axis=0) * weights[:, None]
-            slope = np.stack([np.bincount(places, back[:, k], len(buckets)) for k in range(DIMENSIONS)], 1)
-            seen[0][buckets] += slope**2
-            vectors[buckets] -= rate * slope / np.sqrt(seen[0][buckets])
-            for part, sums, change in ((layer, seen[1], means.T @ error), (bias, seen[2], error.sum(0))):
-                sums += change**2
-                part -= 0.1 * rate * change / np.sqrt(sums)
+    vectors = draws.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
+    layer, bias = draws.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
+    sums = [np.full(part.shape, 1e-8, np.float32) for part in (vectors, layer, bias)]
+    for _ in range(steps):
+        means = np.add.reduceat(vectors[buckets], starts) * even
+        odds = means @ layer + bias
+        chance = np.exp(odds - odds.max(1, keepdims=True))
+        error = chance / chance.sum(1, keepdims=True) * seen.sum(1, keepdims=True) - seen
+        slope = np.add.reduceat((error @ layer.T * even)[by_bucket], first)
+        sums[0][used] += slope**2
+        vectors[used] -= slope / np.sqrt(sums[0][used])
+        for part, total, change in ((layer, sums[1], means.T @ error), (bias, sums[2], error.sum(0))):
+            total += change**2
+            part -= 0.1 * change / np.sqrt(total)
     toward = layer[:, 1] - layer[:, 0]
-    return ToxicityModel((vectors @ toward).astype(np.float32), float(bias[1] - bias[0]), float(labels.mean()))
+    model = ToxicityModel(vectors @ toward, float(bias[1] - bias[0]), 1.0, 0.0)
+    held = [at for at in range(len(texts)) if not at % 4]
+    model.slope, model.offset = logistic(np.array(list(model.evidence(texts[at] for at in held))), np.array([toxic[at] for at in held]))
+    return model
+
+
+def logistic(values: np.ndarray, labels: np.ndarray, steps: int = 30) -> tuple[float, float]:
+    """Slope and offset of the log odds of ``labels`` by ``values``, lightly held back, by Newton's method."""
+    columns, fitted = np.stack([values, np.ones(len(values))], 1), np.zeros(2, np.float32)
+    for _ in range(steps):
+        chance = sigmoid(columns @ fitted)
+        pull = columns.T @ (chance - labels) + 0.1 * fitted
+        fitted -= np.linalg.solve((columns * (chance * (1 - chance))[:, None]).T @ columns + 0.1 * np.eye(2), pull)
+    return float(fitted[0]), float(fitted[1])
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 3000, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, max_rows: int = 800, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Trains on up to ``max_rows`` toxic and twice as many clean rows of ``labelled``.
 
     The rows are those with the smallest text hashes, so reruns agree. Rows without a label
-    are left out; null text counts as empty. Without rows of both labels the model gives the
-    label's share to every text. Training runs on the driver: its time and memory follow
+    are left out; null text counts as empty. Without rows of both labels the model gives every
+    text the same score, the share of the toxic ones. Training runs on the driver: its time and memory follow
     ``max_rows``, not the corpus.
     """
     rows = labelled.select(text_column(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
@@ -125,7 +149,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 3000, text_col: str = "tex
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, text_key, score`` per row of ``docs``: the probability that its whole text is toxic.
 
-    Null and empty texts get the share of toxic training texts. Other columns are not read.
+    Null and empty texts are judged as texts without a sign of toxicity. Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -11,9 +11,11 @@ from sessionflow.llm.copies import exact_copies
 from sessionflow.llm.languages import fit_languages, identify_languages
 from sessionflow.llm.lines import drop_shared_lines
 from sessionflow.llm.mixing import mix_sources
+from sessionflow.llm.nearcopies import near_copies
 from sessionflow.llm.packing import pack_documents
 from sessionflow.llm.tokens import read_tokens, write_tokens
-from sessionflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from sessionflow.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
+from sessionflow.llm.vectors import near_vectors
 from sessionflow.session import work_dir
 
 TOXIC_FROM = 0.3
@@ -53,7 +55,8 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is toxic."""
-    scores = score_toxicity(read(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    documents = read(spark, tables_dir, "documents")
+    scores = documents.select("doc_id", toxicity(documents, toxicity_model(spark, tables_dir)).alias("score"))
     return scores.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
@@ -78,3 +81,13 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return pack_documents(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048)
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents linked by sharing at least three quarters of their five-word shingles."""
+    return near_copies(read(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label linked by a cosine of 0.93 or more."""
+    return near_vectors(read(spark, tables_dir, "embeddings"), similarity=0.93)

@@ -10,10 +10,10 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.rows import keyed, text_column
+from sessionflow.llm.rows import text_column
 
 WORDS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 18
@@ -146,10 +146,10 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 800, text_col: str = "text
     return train([row["text"] for row in chosen], [row["toxic"] for row in chosen])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, text_key, score`` per row of ``docs``: the probability that its whole text is toxic.
+def toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Column:
+    """The probability that the whole text of a row of ``docs`` is toxic.
 
-    Null and empty texts are judged as texts without a sign of toxicity. Other columns are not read.
+    Null and empty texts are judged as texts without a sign of toxicity.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -158,4 +158,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for batch in batches:
             yield pd.Series(list(shared.value.score(batch)), dtype=float)
 
-    return keyed(docs, id_col, text_col).select("doc_id", "text_key", score("text").alias("score"))
+    return score(text_column(text_col))

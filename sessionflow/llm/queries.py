@@ -13,6 +13,7 @@ from sessionflow.llm.lines import drop_shared_lines
 from sessionflow.llm.mixing import mix_sources
 from sessionflow.llm.nearcopies import near_copies
 from sessionflow.llm.packing import pack_documents
+from sessionflow.llm.passages import drop_repeated_passages
 from sessionflow.llm.tokens import read_tokens, write_tokens
 from sessionflow.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from sessionflow.llm.vectors import near_vectors
@@ -91,3 +92,9 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings of one label linked by a cosine of 0.93 or more."""
     return near_vectors(read(spark, tables_dir, "embeddings"), similarity=0.93)
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 400 bytes or more that occur twice are removed wherever they are."""
+    cleaned = drop_repeated_passages(read(spark, tables_dir, "documents"), length=400)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

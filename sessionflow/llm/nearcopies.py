@@ -46,7 +46,7 @@ def shingles(text: str) -> np.ndarray:
     known, words = word_hashes(), text.encode().lower().split()
     if len(known) > CACHED_WORDS:
         known.clear()
-    for word in set(words) - known.keys():
+    for word in [word for word in set(words) if word not in known]:
         known[word] = xxhash.xxh3_64_intdigest(word)
     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     width = min(WORDS, len(words))

@@ -49,7 +49,7 @@ class Encoder:
         parts = self.parts.findall(text)
         if len(self.known) > CACHED_PARTS:
             self.known.clear()
-        if new := list(set(parts) - self.known.keys()):
+        if new := [part for part in set(parts) if part not in self.known]:
             self.known.update(zip(new, self.whole(new), strict=True))
         return b"".join(map(self.known.__getitem__, parts))
 

@@ -55,7 +55,7 @@ class ToxicityModel:
             counts = Counter(WORDS.findall(text.lower()))
             if len(known) > CACHED_WORDS:
                 known.clear()
-            for word in counts.keys() - known.keys():
+            for word in [word for word in counts if word not in known]:
                 known[word] = self.word_odds(word)
             odds = np.repeat([known[word] for word in counts], list(counts.values())) if counts else np.zeros(1)
             most = max(1, int(len(odds) * TOP_SHARE))

@@ -7,6 +7,7 @@ byte, and a table over the 256 control bytes decodes without branches.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -33,6 +34,8 @@ class Encoder:
     """Encodes texts with a tokenizer file, asking it once for each distinct part."""
 
     def __init__(self, path: str):
+        # Spark already runs a task per core; threads of the tokenizer would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # A tokenizer that drops white space gives nothing for a blank.

@@ -93,7 +93,7 @@ def as_strict_long(value: Column, kind: Column) -> Column:
     text = F.variant_get(value, "$", "string")
     return (
         F.when(kind.isin("integer", "number"), F.try_variant_get(value, "$", "bigint"))
-        .when((kind == "string") & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+        .when((kind == "string") & text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
     )
 
 

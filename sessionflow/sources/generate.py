@@ -33,7 +33,7 @@ def generate_page_views(
     users: int = USERS,
     pages: int = PAGES,
     sources: tuple[str, ...] = SOURCES,
-    start_ms: int = 1_765_706_941_227,
+    start_ms: int = 1_767_225_600_000,
     spacing_ms: int = 2_550,
     partitions: int | None = None,
 ) -> DataFrame:

@@ -19,20 +19,20 @@ LATEST = "latest"
 def consumer_options(
     bootstrap_servers: str,
     topic: str,
-    starting_offsets: str = LATEST,
+    starting_offsets: str | None = None,
     consumer_config: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """Options for ``format("kafka")``.
 
     Consumer settings are passed with the ``kafka.`` prefix. Spark manages offsets itself,
     so an ``auto.offset.reset`` setting is turned into ``startingOffsets``; an explicit
-    ``starting_offsets`` other than the default wins over it.
+    ``starting_offsets`` wins over it. Without either, reading starts at the latest offset.
     """
     options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic}
     config = dict(consumer_config or {})
     reset = config.pop("auto.offset.reset", None)
-    if reset in (EARLIEST, LATEST) and starting_offsets == LATEST:
-        starting_offsets = reset
+    if starting_offsets is None:
+        starting_offsets = reset if reset in (EARLIEST, LATEST) else LATEST
     for key, value in config.items():
         options[f"kafka.{key}"] = str(value)
     options["startingOffsets"] = starting_offsets

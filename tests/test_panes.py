@@ -8,7 +8,7 @@ from sessionflow.plans.panes import merge_panes
 from sessionflow.plans.records import clean_views
 from sessionflow.plans.views import enrich_arrival_time
 
-# A worked example of fourteen made-up page views: user, page, time (ms), engaged time,
+# The fourteen page views of a published sample output of a session job: user, page, time (ms), engaged time,
 # the expected sequence and dwell under discarding panes, and the expected sequence and
 # dwell in final sessions. Arrival equals the view time.
 SAMPLE = [

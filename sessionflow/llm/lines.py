@@ -8,12 +8,13 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from sessionflow.llm.rows import keyed, same_row
 from sessionflow.session import staged
 
 
-@F.pandas_udf("array<binary>")
+@F.pandas_udf(ArrayType(BinaryType()))
 def line_keys(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """A 128-bit key per line, null for lines of white space only.
 
@@ -28,7 +29,7 @@ def line_keys(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     """The text without the lines at the given positions; the others keep their order."""
     kept = []

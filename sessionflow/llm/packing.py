@@ -49,6 +49,8 @@ def cover(demand: np.ndarray, rounds: int, rate: float = 0.5) -> dict[Configurat
     used: dict[Configuration, float] = defaultdict(float)
     needed = np.flatnonzero(demand)
     covered, capacity = np.zeros(len(demand)), len(demand) - 1
+    if not len(needed):
+        return {}
     for _ in range(rounds):
         # Prices fall exponentially with how far a length is covered.
         prices = np.zeros(len(demand))
@@ -63,7 +65,7 @@ def cover(demand: np.ndarray, rounds: int, rate: float = 0.5) -> dict[Configurat
             used[tuple(sorted(lengths.elements(), reverse=True))] += times
             for part, often in lengths.items():
                 covered[part] += times * often
-    scale = max(1.0, float((covered[needed] / demand[needed]).max())) if len(needed) else 1.0
+    scale = max(1.0, float((covered[needed] / demand[needed]).max()))
     return {configuration: times / scale for configuration, times in used.items()}
 
 

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.components import smallest_reachable
@@ -58,25 +58,59 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(mixed(sums))
 
 
-def signatures(found: np.ndarray, similarity: float) -> np.ndarray:
-    """Signatures of one set, for the band of its size and the band below.
+def signatures(found: np.ndarray, similarity: float) -> list[np.ndarray]:
+    """Signatures of one set, for the band below its size and for its own.
 
     Band b serves pairs with both sizes in [r^b, r^(b+2)), r = 1 / similarity, so any similar
     pair meets in one. Half as many partitions as the largest set has shingles are more than
     its pairs can spoil, empty partitions included. Small sets use single shingles.
     """
-    own, parts = int(np.floor(np.log(len(found)) / -np.log(similarity) + 1e-9)), []
+    own, bands = int(np.floor(np.log(len(found)) / -np.log(similarity) + 1e-9)), []
     for band in (own - 1, own):
         most = similarity ** -(band + 2)
         if most <= 64:
-            parts.append(mixed(found + np.uint64(band + 2)))
+            bands.append(mixed(found + np.uint64(band + 2)))
             continue
         # Sorted hashes fall into equal ranges of the domain.
         partition = (found >> np.uint64(32)) * np.uint64(most / 2) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(partition, prepend=partition[:1] + np.uint64(1)))
         place = partition[starts] * ODD[0] + np.array([band], np.uint64) * ODD[1]
-        parts.append(mixed(np.add.reduceat(mixed(found), starts) + place))
-    return np.concatenate(parts)
+        bands.append(mixed(np.add.reduceat(mixed(found), starts) + place))
+    return bands
+
+
+def telling_signatures(signed: DataFrame) -> DataFrame:
+    """``node, signature`` for the rarest signatures of each set, enough to meet every similar set.
+
+    ``signed`` has ``node, band, signature``, how many signatures the set has in the band
+    (``total``) and how many of them a similar set can lack at most (``spoilt``). In order of
+    how many sets have a signature, the first one that two similar sets share has at most
+    ``spoilt`` others before it on either side. So passages that many documents quote bring
+    none of them together unless most of the text is quoted.
+    """
+    often = staged(signed.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1"), "shared-signatures")
+    of_set = Window.partitionBy("node", "band")
+    alone = F.col("total") - F.count("*").over(of_set)
+    place = F.row_number().over(of_set.orderBy("sets", "signature"))
+    ranked = signed.join(often, "signature").withColumn("place", alone + place)
+    return ranked.where("place <= spoilt + 1").select("node", "signature")
+
+
+def unlinked_pairs(signed: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a signature but no component yet.
+
+    Members of a signature's largest component meet only those outside of it, so a large
+    group of copies costs no more than one comparison for each of its members and outsiders.
+    """
+    members = signed.join(components, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    members = staged(members, "signature-members")
+    parts = members.groupBy("signature", "component").agg(F.count("*").alias("sets"))
+    main = parts.groupBy("signature").agg(F.count("*").alias("parts"), F.max(F.struct("sets", "component"))["component"].alias("main"))
+    mixed_groups = staged(main.where("parts > 1").select("signature", "main"), "mixed-signatures")
+    open_members = members.join(mixed_groups, "signature")
+    outside = open_members.where("component <> main").select("signature", F.col("node").alias("one"), F.col("component").alias("its"))
+    met = open_members.join(outside, "signature").where("component <> its")
+    return met.select(F.greatest("node", "one").alias("a"), F.least("node", "one").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,8 +124,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id
     Equal sets are one class from the start. Of the others only those go on whose 64 smallest
     shingles are shared with other sets to a quarter at least: a similar pair shares three
     quarters of them on average and less than a quarter with a chance below 1 in 10^13.
-    Within a group of equal signatures sets are compared with a few common centres, not with
-    each other, and every link is verified on the whole sets.
+    Within a group of equal signatures sets are first compared with a few common centres. Only
+    those that this leaves in different components are then compared with each other. Every
+    link is verified on the whole sets.
     """
 
     @F.pandas_udf("n long, class binary, sketch array<long>, found binary")
@@ -103,9 +138,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id
                 rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), found[:SKETCH].view(np.int64), found.tobytes()))
             yield pd.DataFrame(rows, columns=["n", "class", "sketch", "found"])
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<array<long>>")
     def sign(sets: pd.Series) -> pd.Series:
-        return pd.Series([signatures(np.frombuffer(found, np.uint64), similarity).view(np.int64) for found in sets], dtype=object)
+        return pd.Series([[band.view(np.int64) for band in signatures(np.frombuffer(found, np.uint64), similarity)] for found in sets], dtype=object)
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -125,15 +160,25 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id
         marks.join(common, "mark").groupBy("node").count().join(classes, "node").where(F.col("count") * 4 >= F.size("sketch")).select("node"), "promising-sets"
     )
     sets = staged(texts.join(promising, texts["doc_id"] == promising["node"]).select("node", describe("text")["found"].alias("found")).dropDuplicates(["node"]), "promising-shingles")
-    signed = staged(sets.select("node", F.explode(sign("found")).alias("signature")), "signatures")
+    # A similar set differs in at most this many shingles, and each spoils one signature.
+    spoilt = F.floor(F.length("found") / 8 * (1 / similarity - 1) + 1e-9)
+    bands = sets.select("node", spoilt.alias("spoilt"), F.posexplode(sign("found")).alias("band", "list"))
+    signed = staged(bands.select("node", "band", "spoilt", F.size("list").alias("total"), F.explode("list").alias("signature")), "signatures")
+    signed = staged(telling_signatures(signed), "telling-signatures")
     order = [F.min(F.struct(F.xxhash64("node", F.lit(seed)).alias("order"), "node"))["node"] for seed in range(3)]
     centres = signed.groupBy("signature").agg(F.count("*").alias("sets"), F.array_distinct(F.array(F.min("node"), *order)).alias("centres"))
     centres = staged(centres.where("sets > 1").drop("sets"), "signature-centres")
     pairs = signed.join(centres, "signature").select("node", F.explode("centres").alias("centre")).where("node <> centre")
-    pairs = staged(pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), "candidate-pairs")
-    first, second = sets.toDF("a", "found_a"), sets.toDF("b", "found_b")
-    links = pairs.join(first, "a").join(second, "b").where(similar("found_a", "found_b")).select("a", "b")
-    linked = staged(smallest_reachable(links), "near-components")
+    pairs = pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
+
+    def links(pairs: DataFrame) -> DataFrame:
+        first, second = sets.toDF("a", "found_a"), sets.toDF("b", "found_b")
+        return staged(pairs, "candidate-pairs").join(first, "a").join(second, "b").where(similar("found_a", "found_b")).select("a", "b")
+
+    linked = staged(smallest_reachable(links(pairs)), "near-components")
+    more = staged(links(unlinked_pairs(signed, linked)), "further-links")
+    if not more.isEmpty():
+        linked = staged(smallest_reachable(more.union(linked.select("node", "component"))), "near-components")
     component = classes.select("class", "node").join(linked, "node", "left").select("class", F.coalesce("component", "node").alias("component"))
     component = staged(component, "class-components")
     own = F.when(F.col("n") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 
 from sessionflow.llm.nearcopies import near_copies
@@ -18,6 +20,29 @@ def test_near_copies_link_through_others_and_odd_rows_stay_alone(documents, odd_
     assert near_copies(documents([])).count() == 0
 
 
+def test_near_copies_equal_brute_force(documents):
+    """Texts that quote one passage and differ by up to half, so many sit near the limit."""
+    draws = random.Random(3)
+    passage, texts = [f"p{at}" for at in range(120)], []
+    for base in range(12):
+        own = [f"b{base}w{at}" for at in range(draws.choice([0, 15, 40, 120]))]
+        for _ in range(10):
+            words = passage + own
+            for _ in range(draws.randint(0, 7)):
+                words[draws.randrange(len(words))] = f"n{draws.random()}"
+            texts.append(words)
+    sets = [{tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                high, low = max(component[a], component[b]), min(component[a], component[b])
+                component = [low if at == high else at for at in component]
+    assert 12 < len(set(component)) < len(texts)
+    found = near_copies(documents([(at, " ".join(words)) for at, words in enumerate(texts)])).collect()
+    assert {row["doc_id"]: row["component_id"] for row in found} == dict(enumerate(component))
+
+
 def test_vectors_equal_brute_force(spark):
     draws = np.random.default_rng(2)
     centres = draws.normal(size=(6, 16))

@@ -16,6 +16,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from sessionflow.llm.components import smallest_reachable
 from sessionflow.llm.rows import keyed
@@ -96,21 +97,39 @@ def telling_signatures(signed: DataFrame) -> DataFrame:
     return ranked.where("place <= spoilt + 1").select("node", "signature")
 
 
-def unlinked_pairs(signed: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of sets that share a signature but no component yet.
+@F.pandas_udf(ArrayType(LongType()))
+def members_of(sets: pd.Series) -> pd.Series:
+    """The shingles of each set as numbers."""
+    return pd.Series([np.frombuffer(found, np.int64) for found in sets], dtype=object)
 
-    Members of a signature's largest component meet only those outside of it, so a large
-    group of copies costs no more than one comparison for each of its members and outsiders.
+
+def unlinked_pairs(signed: DataFrame, components: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a signature but no component yet, and can be similar.
+
+    Members of a signature's largest component meet only those outside of it. Shingles that no
+    other set here has can't be shared, and two similar sets share at least
+    similarity / (1 + similarity) of their sizes' sum, so texts that merely quote the same
+    passage don't meet.
     """
     members = signed.join(components, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     members = staged(members, "signature-members")
     parts = members.groupBy("signature", "component").agg(F.count("*").alias("sets"))
     main = parts.groupBy("signature").agg(F.count("*").alias("parts"), F.max(F.struct("sets", "component"))["component"].alias("main"))
-    mixed_groups = staged(main.where("parts > 1").select("signature", "main"), "mixed-signatures")
-    open_members = members.join(mixed_groups, "signature")
-    outside = open_members.where("component <> main").select("signature", F.col("node").alias("one"), F.col("component").alias("its"))
-    met = open_members.join(outside, "signature").where("component <> its")
-    return met.select(F.greatest("node", "one").alias("a"), F.least("node", "one").alias("b")).distinct()
+    open_members = staged(members.join(main.where("parts > 1"), "signature").drop("parts"), "open-members")
+    shingled = sets.join(open_members.select("node").distinct(), "node").select("node", F.explode(members_of("found")).alias("shingle"))
+    single = shingled.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("node").alias("node")).where("sets = 1")
+    own = single.groupBy("node").agg(F.count("*").alias("own"))
+    size = F.length("found") / 8
+    bounds = sets.join(own, "node", "left").select("node", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common"))
+    open_members = staged(open_members.join(bounds, "node"), "open-members")
+    left, right = open_members.alias("left"), open_members.where("component <> main").alias("right")
+    enough = (F.col("left.size") + F.col("right.size")) * similarity / (1 + similarity) - 1e-6
+    met = (
+        (F.col("left.signature") == F.col("right.signature"))
+        & (F.col("left.component") != F.col("right.component"))
+        & (F.least("left.common", "right.common") >= enough)
+    )
+    return left.join(right, met).select(F.greatest("left.node", "right.node").alias("a"), F.least("left.node", "right.node").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,7 +195,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id
         return staged(pairs, "candidate-pairs").join(first, "a").join(second, "b").where(similar("found_a", "found_b")).select("a", "b")
 
     linked = staged(smallest_reachable(links(pairs)), "near-components")
-    more = staged(links(unlinked_pairs(signed, linked)), "further-links")
+    more = staged(links(unlinked_pairs(signed, linked, sets, similarity)), "further-links")
     if not more.isEmpty():
         linked = staged(smallest_reachable(more.union(linked.select("node", "component"))), "near-components")
     component = classes.select("class", "node").join(linked, "node", "left").select("class", F.coalesce("component", "node").alias("component"))

@@ -23,6 +23,7 @@ GRAM = 8
 PLACE = np.uint64(0xFFFFFFFF)
 BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def anchored(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,8 +54,7 @@ def side_keys(text: bytes, first: int, last: int, anchor: int, length: int) -> t
 def repeated_starts(strings: list[bytes], leads: list[int], counts: np.ndarray, length: int) -> list[np.ndarray]:
     """Which windows of each string occur twice or more, the strings taken ``counts`` times each."""
     most = max(map(len, strings)) + 1
-    powers = np.array([pow(BASE, k, 1 << 64) for k in range(most)], np.uint64)
-    back = np.array([pow(pow(BASE, -1, 1 << 64), k, 1 << 64) for k in range(most)], np.uint64)
+    powers, back = (np.cumprod(np.array([1] + [base] * (most - 1), np.uint64)) for base in (BASE, INVERSE))
     windows = []
     for string, lead in zip(strings, leads, strict=True):
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[np.frombuffer(string, np.uint8)] * powers[: len(string)], dtype=np.uint64)])

@@ -8,20 +8,29 @@ rejected records aside with their reason.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.plans.views import run_enriched_views
 from sessionflow.session import configure
-from sessionflow.streaming.topic import enriched_view_stream
+from sessionflow.streaming.topic import enriched_view_stream, start_topic_job
 
 
-def run(records: DataFrame, output_dir: str, available_now: bool = True) -> DataFrame:
-    """Runs the job over ``records`` and returns the enriched views written so far.
+def run(records: DataFrame, output_dir: str) -> DataFrame:
+    """Runs the job over ``records`` to their end and returns the enriched views.
 
     Batch input is sessionized on event time. Stream input is sessionized on arrival time,
-    as a live topic consumer sees it; with ``available_now`` the stream stops at the end of
-    the input and flushes its open sessions.
+    as a live topic consumer sees it, and its open sessions are flushed at the end.
     """
     spark = configure(records.sparkSession)
     if records.isStreaming:
-        return enriched_view_stream(records, output_dir, available_now=available_now)
+        return enriched_view_stream(records, output_dir)
     return run_enriched_views(spark, records, output_dir)
+
+
+def start(records: DataFrame, output_dir: str) -> list[StreamingQuery]:
+    """Starts the job on a live stream and returns its running queries.
+
+    :func:`sessionflow.streaming.topic.session_views` reads what they have written so far.
+    """
+    configure(records.sparkSession)
+    return start_topic_job(records, output_dir)

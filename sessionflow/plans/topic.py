@@ -13,13 +13,6 @@ from sessionflow.sources.tables import read_commits, read_records
 
 # Offsets per bucket when scanning one partition's offsets in order.
 OFFSET_BUCKET = 1_000_000
-# Largest number of rows broadcast to every task; beyond it a shuffle join is used.
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only after counting it against ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -37,10 +30,10 @@ def resume_points(commits: DataFrame) -> DataFrame:
 def records_from(records: DataFrame, points: DataFrame) -> DataFrame:
     """Distinct records at or beyond each partition's resume point.
 
-    The resume points hold one row per group and partition, so they are broadcast after a
-    size check and the records are filtered where they are read.
+    The resume points hold one row per group and partition; adaptive execution broadcasts them
+    by their measured size.
     """
-    joined = records.join(broadcast_if_small(points), on="kafka_partition", how="inner")
+    joined = records.join(points, on="kafka_partition", how="inner")
     return joined.where(F.col("kafka_offset") >= F.col("resume_offset"))
 
 
@@ -48,21 +41,29 @@ def land_records(records: DataFrame, landing_path: str, marks_path: str) -> Data
     """Appends records not landed before to a table partitioned by arrival_date.
 
     Offsets only grow within a partition, so the last landed offset of each partition marks
-    what a previous run already landed; a re-run over the same input adds nothing. The
-    marks are rewritten after each run.
+    what earlier runs landed; a re-run over the same input adds nothing. A run may have
+    stopped before it wrote its marks, so records beyond the marks are also looked up in the
+    landed table. Each run adds its own marks and never rewrites older ones.
     """
     spark = records.sparkSession
     batch = distinct_records(records).withColumn("arrival_date", F.to_date("arrival_ts"))
-    if path_exists(spark, marks_path):
-        marks = spark.read.parquet(marks_path)
-        fresh = batch.join(broadcast_if_small(marks), on="kafka_partition", how="left")
-        batch = fresh.where(F.col("last_offset").isNull() | (F.col("kafka_offset") > F.col("last_offset"))).drop("last_offset")
+
+    def beyond_marks(rows: DataFrame) -> DataFrame:
+        if not path_exists(spark, marks_path):
+            return rows
+        marks = spark.read.parquet(marks_path).groupBy("kafka_partition").agg(F.max("last_offset").alias("last_offset"))
+        met = rows.join(marks, on="kafka_partition", how="left")
+        return met.where(F.col("last_offset").isNull() | (F.col("kafka_offset") > F.col("last_offset"))).drop("last_offset")
+
+    batch = beyond_marks(batch)
+    if path_exists(spark, landing_path):
+        landed = spark.read.schema(batch.schema).parquet(landing_path).select(*RECORD_ID)
+        batch = batch.join(beyond_marks(landed), on=RECORD_ID, how="left_anti")
     batch.write.mode("append").partitionBy("arrival_date").parquet(landing_path)
-    landed = spark.read.parquet(landing_path)
-    new_marks = landed.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_offset"))
-    new_marks.write.mode("overwrite").parquet(marks_path + ".next")
-    spark.read.parquet(marks_path + ".next").write.mode("overwrite").parquet(marks_path)
-    return spark.read.parquet(landing_path).select(*RECORD_COLUMNS, "arrival_date")
+    landed = spark.read.schema(batch.schema).parquet(landing_path)
+    new_marks = beyond_marks(landed).groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_offset"))
+    new_marks.write.mode("append").parquet(marks_path)
+    return landed.select(*RECORD_COLUMNS, "arrival_date")
 
 
 # Jobs taking (spark, tables_dir).
@@ -187,6 +188,24 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group: str = "dwel
     return distinct_records(records_from(records, points).select(*RECORD_COLUMNS))
 
 
+def process_group(records: DataFrame, commits_path: str, group: str, output: str) -> DataFrame:
+    """Writes the records a group still has to process to ``output``, then commits their offsets.
+
+    ``output`` holds one part per resume point. A run that stopped before its commit starts
+    again from the same resume point and overwrites its part, so a restart neither skips nor
+    repeats records. Returns the records of this run.
+    """
+    spark = records.sparkSession
+    points = resume_points(spark.read.parquet(commits_path).where(F.col("group_id") == group)).drop("group_id")
+    offsets = F.array_sort(F.collect_list(F.struct("kafka_partition", "resume_offset")))
+    part = f"{output}/from={points.agg(F.sha2(F.to_json(offsets), 256)).first()[0]}"
+    pending = distinct_records(records_from(records, points).select(*RECORD_COLUMNS))
+    pending.write.mode("overwrite").parquet(part)
+    written = spark.read.schema(pending.schema).parquet(part)
+    next_commits(written, group).write.mode("append").parquet(commits_path)
+    return written
+
+
 def next_commits(processed: DataFrame, group: str) -> DataFrame:
     """Commit rows to append after a batch: the next offset to read in each partition."""
     return processed.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("committed_offset")).select(

@@ -57,6 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.exists(hadoop_path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates ``path`` and its parents where they don't exist yet."""
+    file_system, hadoop_path = _file_system(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path

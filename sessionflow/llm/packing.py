@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -120,10 +119,11 @@ def pack_documents(
 ) -> DataFrame:
     """Encodes whole texts and places them in as few sequences of ``capacity`` tokens as it can.
 
-    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset``. Every document ends with ``end_id``; null text counts as empty. Only documents
-    over ``capacity`` are cut. Repeated rows are packed one by one. Sequences are filled from
-    offset 0 without gaps.
+    Returns one row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``, with
+    ``ids`` the piece's tokens as little-endian unsigned 32-bit integers. A sequence is the
+    ``ids`` of its pieces joined by ``offset``. Every document ends with ``end_id``; null text
+    counts as empty. Only documents over ``capacity`` are cut. Repeated rows are packed one by
+    one. Sequences are filled from offset 0 without gaps.
 
     The driver sees the histogram of lengths only. Pieces of one length are interchangeable:
     a piece's rank among them, from its task's count and those of the tasks before, gives its
@@ -140,14 +140,14 @@ def pack_documents(
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     length = len(part) // 4
-                    rows.append((doc_id, piece, start // 4, length, crc32(part), task, seen[length]))
+                    rows.append((doc_id, piece, start // 4, length, part, task, seen[length]))
                     seen[length] += 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank"])
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "task", "rank"])
 
     rows = keyed(docs, id_col, text_col).select("doc_id", "text")
     id_type = rows.schema["doc_id"].dataType.simpleString()
     pieces = staged(
-        rows.mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, task int, rank long"), "token-pieces"
+        rows.mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary, task int, rank long"), "token-pieces", compression="zstd"
     )
     counts = staged(pieces.groupBy("task", "length").agg(F.count("*").alias("pieces")), "piece-counts")
     demand = np.zeros(capacity + 1, np.int64)
@@ -169,4 +169,4 @@ def pack_documents(
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("task", "length", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("base"))
     placed = pieces.join(bases, ["task", "length"]).withColumn("place", place("length", F.col("base") + F.col("rank")))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
+    return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")

@@ -80,8 +80,9 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack_documents(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048)
+    """Where each piece of all documents stands in sequences of at most 2048 tokens, with a digest of its ids."""
+    packed = pack_documents(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

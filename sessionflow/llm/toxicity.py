@@ -138,12 +138,19 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 800, text_col: str = "text
     are left out; null text counts as empty. Without rows of both labels the model gives every
     text the same score, the share of the toxic ones. Training runs on the driver: its time and memory follow
     ``max_rows``, not the corpus.
+
+    All labelled rows are counted, and scores follow their share of toxic rows, not the sample's.
     """
     rows = labelled.select(text_column(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     chosen = []
     for label, most in ((1, max_rows), (0, 2 * max_rows)):
         chosen += rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(most).collect()
-    return train([row["text"] for row in chosen], [row["toxic"] for row in chosen])
+    model = train([row["text"] for row in chosen], [row["toxic"] for row in chosen])
+    rows_of = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    sampled = Counter(row["toxic"] for row in chosen)
+    if len(sampled) == 2:
+        model.offset += float(np.log(rows_of[1] / rows_of[0]) - np.log(sampled[1] / sampled[0]))
+    return model
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Column:

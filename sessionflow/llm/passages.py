@@ -51,8 +51,8 @@ def side_keys(text: bytes, first: int, last: int, anchor: int, length: int) -> t
     return before, after
 
 
-def repeated_starts(strings: list[bytes], leads: list[int], counts: np.ndarray, length: int) -> list[np.ndarray]:
-    """Which windows of each string occur twice or more, the strings taken ``counts`` times each."""
+def window_hashes(strings: list[bytes], leads: list[int], length: int) -> list[np.ndarray]:
+    """A hash per window of each string; equal windows around one anchor have equal hashes."""
     most = max(map(len, strings)) + 1
     powers, back = (np.cumprod(np.array([1] + [base] * (most - 1), np.uint64)) for base in (BASE, INVERSE))
     windows = []
@@ -61,10 +61,13 @@ def repeated_starts(strings: list[bytes], leads: list[int], counts: np.ndarray,
         starts = np.arange(len(string) - length + 1)
         # Equal windows have their anchor at the same distance.
         windows.append(mixed((sums[length:] - sums[:-length]) * back[starts] + (lead - starts).astype(np.uint64)))
-    sizes = [len(found) for found in windows]
-    _, places = np.unique(np.concatenate(windows), return_inverse=True)
-    often = np.bincount(places, np.repeat(counts, sizes))[places] >= 2
-    return np.split(often, np.cumsum(sizes)[:-1])
+    return windows
+
+
+def counted(windows: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes, how often each occurs with ``counts`` per array, and each hash's place among them."""
+    hashes, places = np.unique(np.concatenate(windows), return_inverse=True)
+    return hashes, np.bincount(places, np.repeat(counts, [len(found) for found in windows])), places
 
 
 def runs(flags: np.ndarray) -> np.ndarray:
@@ -72,7 +75,9 @@ def runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8))).reshape(-1, 2)
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", chunk: int = 1000
+) -> DataFrame:
     """Removes every byte covered by a string of ``length`` UTF-8 bytes that also starts elsewhere.
 
     Returns per row of ``docs``: ``doc_id, kept, n_bytes, n_removed, n_spans``, with ``kept``
@@ -82,7 +87,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "do
 
     Only hashes of the text around each anchor are counted for all documents, about two per
     ``length`` / 2 bytes. The text of a stretch moves only where such a hash occurs twice, and
-    equal stretches are counted before they meet others.
+    equal stretches are counted before they meet others. Where more than ``chunk`` distinct
+    stretches share a hash, as at the ends of a passage that many documents quote, they are dealt
+    out in chunks of about that size, and only hashes of their windows meet, dealt out as well.
     """
 
     @F.pandas_udf("array<struct<first int, before long, after long>>")
@@ -107,11 +114,40 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "do
             out.append(rows)
         return pd.Series(out, dtype=object)
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = repeated_starts(list(group["string"]), list(group["lead"]), group["times"].to_numpy(), length)
-        rows = [(stretch, a, b) for stretch, flags in zip(group["stretch"], found, strict=True) for a, b in runs(flags).tolist()]
+    def repeated(group: pd.DataFrame, windows: list[np.ndarray], often: np.ndarray) -> pd.DataFrame:
+        flags = np.split(often, np.cumsum([len(found) for found in windows])[:-1])
+        rows = [(stretch, a, b) for stretch, found in zip(group["stretch"], flags, strict=True) for a, b in runs(found).tolist()]
         return pd.DataFrame(rows, columns=["stretch", "from", "to"])
 
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        windows = window_hashes(list(group["string"]), list(group["lead"]), length)
+        _, times, places = counted(windows, group["times"].to_numpy())
+        return repeated(group, windows, times[places] >= 2)
+
+    def deal(group: pd.DataFrame) -> pd.DataFrame:
+        """A chunk's window hashes in as many shares as its side has chunks; equal hashes go to the same share."""
+        side, part, parts = group[["side", "part", "parts"]].iloc[0].tolist()
+        hashes, times, _ = counted(window_hashes(list(group["string"]), list(group["lead"]), length), group["times"].to_numpy())
+        shares = hashes % np.uint64(parts)
+        order = np.argsort(shares, kind="stable")
+        found, first = np.unique(shares[order], return_index=True)
+        rows = [(side, int(share), part, hashes[own].tobytes(), (times[own] >= 2).tobytes()) for share, own in zip(found, np.split(order, first[1:]), strict=True)]
+        return pd.DataFrame(rows, columns=["side", "share", "part", "hashes", "twice"])
+
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        """Which of each chunk's hashes occur twice or more in all chunks."""
+        windows = [np.frombuffer(found, np.uint64) for found in group["hashes"]]
+        hashes, places = np.unique(np.concatenate(windows), return_inverse=True)
+        twice = np.concatenate([np.frombuffer(found, bool) for found in group["twice"]])
+        often = np.bincount(places, 1 + twice, len(hashes))[places] >= 2
+        flags = np.split(often, np.cumsum([len(found) for found in windows])[:-1])
+        return pd.DataFrame({"side": group["side"], "part": group["part"], "hashes": [found[own].tobytes() for found, own in zip(windows, flags, strict=True)]})
+
+    def look_up(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        windows = window_hashes(list(group["string"]), list(group["lead"]), length)
+        often = np.frombuffer(b"".join(answers["hashes"]), np.uint64)
+        return repeated(group, windows, np.isin(np.concatenate(windows), often))
+
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
@@ -139,8 +175,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "do
     )
     # A stretch found twice is repeated throughout; the others look for partners on either side.
     sided = distinct.select("*", F.explode(F.array("before", "after")).alias("side")).where("side is not null")
-    mixed_sides = staged(sided.groupBy("side").agg(F.count("*").alias("n"), F.min("times").alias("least")).where("n > 1 and least = 1").select("side"), "open-sides")
-    partial = sided.join(mixed_sides, "side", "left_semi").groupBy("side").applyInPandas(compare, "stretch binary, from int, to int")
+    open_sides = sided.groupBy("side").agg(F.count("*").alias("n"), F.min("times").alias("least")).where("n > 1 and least = 1")
+    open_sides = staged(open_sides.select("side", F.ceil(F.col("n") / chunk).cast("int").alias("parts")), "open-sides")
+    spans_type = "stretch binary, from int, to int"
+    partial = sided.join(open_sides.where("parts = 1"), "side", "left_semi").groupBy("side").applyInPandas(compare, spans_type)
+    large = sided.join(open_sides.where("parts > 1"), "side").withColumn("part", F.expr("cast(pmod(xxhash64(stretch), parts) as int)"))
+    large = staged(large.select("side", "part", "parts", "stretch", "times", "lead", "string"), "large-sides", compression="zstd")
+    hashes = large.groupBy("side", "part").applyInPandas(deal, "side long, share int, part int, hashes binary, twice binary")
+    answers = hashes.groupBy("side", "share").applyInPandas(meet, "side long, part int, hashes binary")
+    partial = partial.union(large.groupBy("side", "part").cogroup(answers.groupBy("side", "part")).applyInPandas(look_up, spans_type))
     whole = distinct.where("times > 1").select("stretch", F.lit(0).alias("from"), (F.length("string") - length + 1).alias("to"))
     found = staged(partial.union(whole).distinct(), "repeated-windows")
     start = F.col("first") + F.col("from")

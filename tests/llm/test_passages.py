@@ -30,3 +30,13 @@ def test_odd_rows_and_empty_tables(documents, odd_rows):
     assert len(result) == len(odd_rows)
     assert {row["doc_id"]: row["n_bytes"] - row["n_removed"] for row in result if row["doc_id"] in (1, 5, 6)} == {1: 0, 5: 0, 6: 0}
     assert drop_repeated_passages(documents([])).count() == 0
+
+
+def test_many_surroundings_of_one_passage_are_compared_in_chunks(documents):
+    draws = random.Random(5)
+    word = lambda n: "".join(draws.choice("abcdefgh") for _ in range(n))
+    passage = word(100)
+    texts = [word(30) + passage[draws.randint(0, 9) :] + word(30) for _ in range(60)]
+    docs = documents(list(enumerate(texts)))
+    result = {row["doc_id"]: bytes(row["kept"]) for row in drop_repeated_passages(docs, length=40, chunk=7).collect()}
+    assert result == dict(enumerate(expected([text.encode() for text in texts], 40)))

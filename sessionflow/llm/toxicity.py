@@ -75,13 +75,13 @@ def train(texts: list[str], toxic: list[int], steps: int = 30, seed: int = 0) ->
     """Trains subword vectors and the softmax over their average jointly, then the text's score.
 
     Every distinct word is an example, weighted by the toxic and the clean texts it is in. A
-    quarter of the texts is kept from that to fit how words make up a text's score.
+    quarter of the texts is kept from that to fit how words make up a text's score. Where either
+    part lacks a label, nothing tells toxic texts from others, and every text scores about 0.
     """
-    share = (sum(toxic) + 0.5) / (len(toxic) + 1)
-    neutral = ToxicityModel(np.zeros(BUCKETS), 0.0, 0.0, float(np.log(share / (1 - share))))
-    learn = [at for at in range(len(texts)) if at % 4]
+    neutral = ToxicityModel(np.zeros(BUCKETS), 0.0, 0.0, -50.0)
+    learn, held = ([at for at in range(len(texts)) if bool(at % 4) == part] for part in (True, False))
     number = Counter(toxic[at] for at in learn)
-    if len(number) < 2:
+    if len(number) < 2 or len({toxic[at] for at in held}) < 2:
         return neutral
     found = {0: Counter(), 1: Counter()}
     for at in learn:
@@ -116,7 +116,6 @@ def train(texts: list[str], toxic: list[int], steps: int = 30, seed: int = 0) ->
             part -= 0.1 * change / np.sqrt(total)
     toward = layer[:, 1] - layer[:, 0]
     model = ToxicityModel(vectors @ toward, float(bias[1] - bias[0]), 1.0, 0.0)
-    held = [at for at in range(len(texts)) if not at % 4]
     model.slope, model.offset = logistic(np.array(list(model.evidence(texts[at] for at in held))), np.array([toxic[at] for at in held]))
     return model
 
@@ -135,9 +134,9 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 800, text_col: str = "text
     """Trains on up to ``max_rows`` toxic and twice as many clean rows of ``labelled``.
 
     The rows are those with the smallest text hashes, so reruns agree. Rows without a label
-    are left out; null text counts as empty. Without rows of both labels the model gives every
-    text the same score, the share of the toxic ones. Training runs on the driver: its time and memory follow
-    ``max_rows``, not the corpus.
+    are left out; null text counts as empty. Without rows of both labels every
+    text scores about 0, so none is taken for toxic. Training runs on the driver: its time and
+    memory follow ``max_rows``, not the corpus.
 
     All labelled rows are counted, and scores follow their share of toxic rows, not the sample's.
     """

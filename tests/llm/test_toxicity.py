@@ -1,5 +1,6 @@
 import pytest
 
+from corpus_pipeline import drop_toxic
 from sessionflow.llm.toxicity import fit_toxicity
 
 
@@ -16,3 +17,11 @@ def test_scores_follow_the_share_of_all_labelled_rows(labelled):
     for max_rows in (1000, 40):
         scores = list(fit_toxicity(labelled, max_rows=max_rows).score(texts))
         assert sum(scores) / len(scores) == pytest.approx(100 / 1100, abs=0.04)
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(at, 1) for at in range(20)]])
+def test_nothing_is_dropped_without_labels_of_both_kinds(spark, documents, tmp_path, labels):
+    docs = documents([(at, f"some text {at}") for at in range(20)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert drop_toxic(spark, docs, str(tmp_path)).count() == 20

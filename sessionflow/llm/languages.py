@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.rows import keyed, text_column
+from sessionflow.llm.rows import keyed, sample_texts, text_column
 
 WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -87,16 +87,14 @@ def train(texts: list[str], langs: list[str]) -> LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, max_rows: int = 1000, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Trains on up to ``max_rows`` rows a language, those with the smallest text hashes.
+    """Trains on up to ``max_rows`` distinct texts a language, those with the smallest hashes.
 
     Rows without a language are left out. Training runs on the driver; its time and memory
     follow ``max_rows`` and the number of languages.
     """
     rows = labelled.select(text_column(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
     languages = [row["lang"] for row in rows.select("lang").distinct().collect()]
-    chosen = []
-    for language in sorted(languages):
-        chosen += rows.where(F.col("lang") == language).orderBy(F.xxhash64("text"), "text").limit(max_rows).collect()
+    chosen = sample_texts(rows, "lang", dict.fromkeys(sorted(languages), max_rows))
     return train([row["text"] for row in chosen], [row["lang"] for row in chosen])
 
 

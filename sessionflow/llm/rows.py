@@ -7,9 +7,13 @@ and rows that agree in both are repeated rows, which get equal results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sessionflow.session import staged
+
 # The characters that count as white space: space and \t \n \v \f \r.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
@@ -44,3 +48,18 @@ def keep_rows(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_c
     picked = chosen.select("doc_id", "text_key").distinct()
     found = rows.join(picked, same_row(rows, picked), "left_semi")
     return found.dropDuplicates(["doc_id", "text_key"]).select("row.*")
+
+
+def sample_texts(rows: DataFrame, label: str, most: dict) -> list[Row]:
+    """Up to ``most[value]`` distinct texts for each value of the column ``label``.
+
+    They are those with the smallest hashes, in that order, so reruns agree and copies of a
+    text count once. Over all rows only hashes are compared; just the chosen texts move.
+    """
+    if not most:
+        return []
+    rows = rows.select(label, "text", F.xxhash64("text").alias("text_key"))
+    keys = staged(rows.select(label, "text_key").distinct(), "text-keys")
+    chosen = reduce(DataFrame.unionAll, [keys.where(F.col(label) == value).orderBy("text_key").limit(count) for value, count in most.items()])
+    found = sorted(rows.join(F.broadcast(chosen), [label, "text_key"], "left_semi").distinct().collect(), key=lambda row: (row["text_key"], row["text"]))
+    return [row for value, count in most.items() for row in [row for row in found if row[label] == value][:count]]

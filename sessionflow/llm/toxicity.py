@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.rows import text_column
+from sessionflow.llm.rows import sample_texts, text_column
 
 WORDS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 18
@@ -131,9 +131,9 @@ def logistic(values: np.ndarray, labels: np.ndarray, steps: int = 30) -> tuple[f
 
 
 def fit_toxicity(labelled: DataFrame, max_rows: int = 800, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Trains on up to ``max_rows`` toxic and twice as many clean rows of ``labelled``.
+    """Trains on up to ``max_rows`` distinct toxic and twice as many clean texts of ``labelled``.
 
-    The rows are those with the smallest text hashes, so reruns agree. Rows without a label
+    The texts are those with the smallest hashes, so reruns agree. Rows without a label
     are left out; null text counts as empty. Without rows of both labels every
     text scores about 0, so none is taken for toxic. Training runs on the driver: its time and
     memory follow ``max_rows``, not the corpus.
@@ -141,9 +141,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 800, text_col: str = "text
     All labelled rows are counted, and scores follow their share of toxic rows, not the sample's.
     """
     rows = labelled.select(text_column(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    chosen = []
-    for label, most in ((1, max_rows), (0, 2 * max_rows)):
-        chosen += rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(most).collect()
+    chosen = sample_texts(rows, "toxic", {1: max_rows, 0: 2 * max_rows})
     model = train([row["text"] for row in chosen], [row["toxic"] for row in chosen])
     rows_of = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     sampled = Counter(row["toxic"] for row in chosen)

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from corpus_pipeline import drop_toxic
@@ -25,3 +26,8 @@ def test_nothing_is_dropped_without_labels_of_both_kinds(spark, documents, tmp_p
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert drop_toxic(spark, docs, str(tmp_path)).count() == 20
+
+
+def test_copies_of_a_text_do_not_crowd_out_others(spark, labelled):
+    copied = labelled.crossJoin(spark.range(30)).drop("id")
+    assert np.array_equal(fit_toxicity(copied, max_rows=40).subword_odds, fit_toxicity(labelled, max_rows=40).subword_odds)

@@ -144,3 +144,10 @@ def test_chunk_width_does_not_change_panes(spark, small):
     a = {(r["kafka_partition"], r["kafka_offset"]): r["_pane"] for r in first_panes(views, chunk_ms=60_000).collect()}
     b = {(r["kafka_partition"], r["kafka_offset"]): r["_pane"] for r in first_panes(views, chunk_ms=86_400_000).collect()}
     assert a == b
+
+
+def test_walk_groups_grow_with_the_rows():
+    from sessionflow.operators.panes import GROUP_ROWS, walk_groups
+
+    assert walk_groups(1000, cores=8) == 16
+    assert walk_groups(10**9, cores=8) * GROUP_ROWS >= 10**9

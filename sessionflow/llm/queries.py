@@ -12,8 +12,10 @@ from sessionflow.llm.languages import fit_languages, identify_languages
 from sessionflow.llm.lines import drop_shared_lines
 from sessionflow.llm.mixing import mix_sources
 from sessionflow.llm.nearcopies import near_copies
+from sessionflow.llm.negatives import hard_negatives
 from sessionflow.llm.packing import pack_documents
 from sessionflow.llm.passages import drop_repeated_passages
+from sessionflow.llm.periodic import periodic_runs
 from sessionflow.llm.tokens import read_tokens, write_tokens
 from sessionflow.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from sessionflow.llm.vectors import near_vectors
@@ -99,3 +101,26 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 400 bytes or more that occur twice are removed wherever they are."""
     cleaned = drop_repeated_passages(read(spark, tables_dir, "documents"), length=400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_word_runs(docs: DataFrame) -> DataFrame:
+    """Per document its runs of repeated words: how many, the longest, and digests of all and of what is left."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run.length.alias("length"), (-run.start).alias("before"), (-run.period).alias("less"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start.cast("string"), run.length.cast("string"), run.period.cast("string")), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        "longest.length",
+        (-F.col("longest.less")).alias("period"),
+        F.expr("1000 * longest.length div -longest.less").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding."""
+    found = hard_negatives(vectors, anchor=F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

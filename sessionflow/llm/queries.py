@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.copies import exact_copies
 from sessionflow.llm.languages import fit_languages, identify_languages
+from sessionflow.llm.likelihood import likelihood
 from sessionflow.llm.lines import drop_shared_lines
 from sessionflow.llm.mixing import mix_sources
 from sessionflow.llm.nearcopies import near_copies
@@ -103,6 +104,12 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document under a byte model and under word counts, learned from six sevenths."""
+    scored = likelihood(read(spark, tables_dir, "documents"), learn=fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def periodic_word_runs(docs: DataFrame) -> DataFrame:
     """Per document its runs of repeated words: how many, the longest, and digests of all and of what is left."""
     found = periodic_runs(docs)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -36,8 +38,8 @@ def window_counts(rows: DataFrame) -> DataFrame:
     return rows.where("learn").select("text").mapInPandas(tally, "window long, times long").groupBy("window").agg(F.sum("times").alias("times")).sortWithinPartitions(F.xxhash64("window"))
 
 
-def context_table(counts: DataFrame) -> np.ndarray:
-    """How often either bit followed each hashed context, (SLOTS, 2). Its size is fixed."""
+def context_table(counts: DataFrame) -> dict[int, bytes]:
+    """How often either bit followed each hashed context, in compressed parts for ``unpacked``. The table's size is fixed."""
 
     def tally(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.zeros((SLOTS, 2), np.uint32)
@@ -52,46 +54,49 @@ def context_table(counts: DataFrame) -> np.ndarray:
         for batch in batches:
             for part, at, times in batch.itertuples(index=False):
                 sums[part][np.frombuffer(at, "<u4")] += np.frombuffer(times, np.uint32)
-        yield pd.DataFrame({"part": list(sums), "times": [own.tobytes() for own in sums.values()]})
+        yield pd.DataFrame({"part": list(sums), "times": [zlib.compress(own, 1) for own in sums.values()]})
 
     parts = counts.mapInPandas(tally, "part int, at binary, times binary").repartition("part")
+    return {part: bytes(times) for part, times in parts.mapInPandas(add, "part int, times binary").collect()}
+
+
+def unpacked(parts: dict[int, bytes]) -> np.ndarray:
     table = np.zeros((PARTS, 2 * SLOTS // PARTS), np.uint32)
-    for part, times in parts.mapInPandas(add, "part int, times binary").collect():
-        table[part] = np.frombuffer(times, np.uint32)
+    for part, times in parts.items():
+        table[part] = np.frombuffer(zlib.decompress(times), np.uint32)
     return table.reshape(SLOTS, 2)
 
 
-def trained_mixer(counts: DataFrame, table: np.ndarray) -> Mixer:
+@lru_cache(maxsize=1)
+def held() -> dict[str, Any]:
+    """What a Python worker keeps between tasks, by name: one thing at a time."""
+    return {}
+
+
+def kept(name: str, make: Callable[[], Any]) -> Any:
+    if name not in held():
+        held().clear()
+        held()[name] = make()
+    return held()[name]
+
+
+def trained_mixer(counts: DataFrame, table: Broadcast) -> Mixer:
     """Weights learned on all windows, task by task, and averaged."""
-    shared = counts.sparkSession.sparkContext.broadcast(table)
+    name = uuid.uuid4().hex
 
     def learn(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         mixer = Mixer.new()
         for batch in batches:
-            mixer.learn(shared.value, batch["window"].to_numpy().astype(np.uint64), batch["times"].to_numpy())
+            mixer.learn(kept(name, lambda: unpacked(table.value)), batch["window"].to_numpy().astype(np.uint64), batch["times"].to_numpy())
         sums = mixer.sums()
         yield pd.DataFrame({"at": np.arange(len(sums)), "value": sums})
 
     sums = np.zeros_like(Mixer.new().sums())
     for at, value in counts.mapInPandas(learn, "at int, value double").groupBy("at").agg(F.sum("value")).collect():
         sums[at] = value
-    shared.unpersist()
     return Mixer.merged(sums)
 
 
-@lru_cache(maxsize=1)
-def scorers() -> dict[str, Scorer]:
-    """The scorer a Python worker uses, by name, so that tasks share what it has seen."""
-    return {}
-
-
-def scorer(name: str, model: Broadcast) -> Scorer:
-    if name not in scorers():
-        scorers().clear()
-        scorers()[name] = Scorer(*model.value)
-    return scorers()[name]
-
-
 def word_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the distinct words of some texts, and owner, word and times of each word in each text.
 
@@ -125,9 +130,13 @@ def likelihood(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), text_column(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     counts = staged(window_counts(rows), "byte-windows")
-    table = context_table(counts)
+    table = spark.sparkContext.broadcast(context_table(counts))
     mixer = trained_mixer(counts, table)
-    model = spark.sparkContext.broadcast((log_odds(table.astype(np.float32)), familiarity(table), mixer))
+
+    def scorer() -> Scorer:
+        seen = unpacked(table.value)
+        return Scorer(log_odds(seen.astype(np.float32)), familiarity(seen), mixer)
+
     name, shares = uuid.uuid4().hex, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +150,7 @@ def likelihood(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
                 tokens = np.bincount(owners, times, len(own)).astype(np.int64)
                 yield pd.DataFrame({
                     "block": block, "place": np.arange(len(own)), "doc_id": own["doc_id"].to_numpy(), "learned": own["learn"].to_numpy(),
-                    "n_tokens": tokens, "n_bytes": [len(text) for text in texts], "score": scorer(name, model).score(texts),
+                    "n_tokens": tokens, "n_bytes": [len(text) for text in texts], "score": kept(name, scorer).score(texts),
                 })
                 learned = np.bincount(words, times * own["learn"].to_numpy(bool)[owners], len(hashes)).astype("<u4")
                 # Words in order of their share, and each text's words likewise.

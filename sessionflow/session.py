@@ -63,6 +63,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose writing job has ended."""
+    file_system, hadoop_path = _file_system(spark, path)
+    if not file_system.exists(hadoop_path):
+        return []
+    names = [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path

@@ -149,15 +149,14 @@ def mix_sources(
     of about that size.
 
     Null text has size 0; null is a source of its own. Documents of size 0 take the whole
-    part, or 1 where their source has no words at all. Draws are hashes of the row's place in
-    the input and ``seed``, so reruns agree; repeated rows are drawn one by one.
+    part, or 1 where their source has no words at all. Draws are hashes of the row's id, text,
+    source and number among repeated rows, and of ``seed``, so reruns agree however the input is
+    dealt out; repeated rows are drawn one by one.
     """
-    sizes = staged(
-        keyed(docs, id_col, text_col, source=source_col).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "source", words(F.col("text")).alias("size")
-        ),
-        "document-sizes",
-    )
+    rows = keyed(docs, id_col, text_col, source=source_col).select("doc_id", "text_key", "source", words(F.col("text")).alias("size"))
+    repeats = rows.groupBy(*rows.columns).count().select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("count"))).alias("number"))
+    name = F.concat_ws("|", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), "text_key", "number", "source")
+    sizes = staged(repeats.withColumn("row", name).drop("number"), "document-sizes")
     targets = staged(source_targets(sizes, weights, max_copies), "source-targets")
     rate = F.when(F.col("source_size") == 0, 1.0).otherwise(F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies))))
     planned = staged(

@@ -42,3 +42,9 @@ def test_reruns_agree_and_documents_repeat_as_taken(mixed):
 def test_odd_rows_and_empty_tables(documents, odd_rows):
     assert mix_sources(documents(odd_rows)).count() == len(odd_rows)
     assert mix_sources(documents([])).count() == 0
+
+
+def test_the_mix_does_not_depend_on_how_the_input_is_dealt_out(mixed):
+    _, docs, result = mixed
+    for dealt in (docs.repartition(3, "text"), docs.repartition(7)):
+        assert sorted(map(str, mix_sources(dealt).collect())) == sorted(map(str, result))

@@ -7,9 +7,11 @@ and rows that agree in both are repeated rows, which get equal results.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.session import staged
@@ -18,6 +20,18 @@ from sessionflow.session import staged
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within it, Python workers take at most so many rows at a time, for work whose rows are large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def text_column(name: str) -> Column:
     """The text, with null as empty."""
     return F.coalesce(F.col(name), F.lit(""))
@@ -50,16 +64,21 @@ def keep_rows(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_c
     return found.dropDuplicates(["doc_id", "text_key"]).select("row.*")
 
 
-def sample_texts(rows: DataFrame, label: str, most: dict) -> list[Row]:
-    """Up to ``most[value]`` distinct texts for each value of the column ``label``.
+def text_keys(rows: DataFrame, label: str) -> DataFrame:
+    """How many rows each text has with each value of ``label``: ``label, text_key, rows``."""
+    return staged(rows.groupBy(label, "text_key").agg(F.count("*").alias("rows")), "text-keys")
+
+
+def sample_texts(texts: DataFrame, keys: DataFrame, label: str, most: dict) -> list[Row]:
+    """Up to ``most[value]`` distinct texts for each value of the column ``label`` of ``keys``.
 
-    They are those with the smallest hashes, in that order, so reruns agree and copies of a
-    text count once. Over all rows only hashes are compared; just the chosen texts move.
+    ``texts`` holds ``text``, and ``keys`` comes from ``text_keys``. The texts chosen are those
+    with the smallest hashes, in that order, so reruns agree and copies of a text count once.
+    Over all rows only hashes are compared; just the chosen texts move.
     """
     if not most:
         return []
-    rows = rows.select(label, "text", F.xxhash64("text").alias("text_key"))
-    keys = staged(rows.select(label, "text_key").distinct(), "text-keys")
-    chosen = reduce(DataFrame.unionAll, [keys.where(F.col(label) == value).orderBy("text_key").limit(count) for value, count in most.items()])
-    found = sorted(rows.join(F.broadcast(chosen), [label, "text_key"], "left_semi").distinct().collect(), key=lambda row: (row["text_key"], row["text"]))
+    chosen = reduce(DataFrame.unionAll, [keys.where(F.col(label) == value).orderBy("text_key").limit(count).select(label, "text_key") for value, count in most.items()])
+    rows = texts.select("text", F.xxhash64("text").alias("text_key")).join(F.broadcast(chosen), "text_key")
+    found = sorted(rows.select(label, "text", "text_key").distinct().collect(), key=lambda row: (row["text_key"], row["text"]))
     return [row for value, count in most.items() for row in [row for row in found if row[label] == value][:count]]

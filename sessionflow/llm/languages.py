@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.rows import keyed, sample_texts, text_column
+from sessionflow.llm.rows import keyed, sample_texts, text_column, text_keys
 
 WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -44,7 +44,8 @@ class LanguageModel:
         """The likeliest language per text and its probability; texts without a letter are undetermined."""
         known: dict[str, np.ndarray] = {}
         for text in texts:
-            counts = Counter(WORDS.findall(text.lower()))
+            # Digits such as "½" pass for letters in the pattern alone.
+            counts = Counter(word for word in WORDS.findall(text.lower()) if word.isalpha() or any(map(str.isalpha, word)))
             if not counts or not self.languages:
                 yield UNDETERMINED, 0.0
                 continue
@@ -93,8 +94,9 @@ def fit_languages(labelled: DataFrame, max_rows: int = 1000, text_col: str = "te
     follow ``max_rows`` and the number of languages.
     """
     rows = labelled.select(text_column(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
-    languages = [row["lang"] for row in rows.select("lang").distinct().collect()]
-    chosen = sample_texts(rows, "lang", dict.fromkeys(sorted(languages), max_rows))
+    keys = text_keys(rows.select("lang", F.xxhash64("text").alias("text_key")), "lang")
+    languages = [row["lang"] for row in keys.select("lang").distinct().collect()]
+    chosen = sample_texts(rows, keys, "lang", dict.fromkeys(sorted(languages), max_rows))
     return train([row["text"] for row in chosen], [row["lang"] for row in chosen])
 
 

@@ -53,8 +53,7 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """Trained on labelled documents, without the quarter that is held out."""
     documents, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
-    training = documents.select("doc_id", "text").where(fold("doc_id", 4) != 2)
-    return fit_toxicity(training.join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id"))
+    return fit_toxicity(documents.where(fold("doc_id", 4) != 2), labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.rows import sample_texts, text_column
+from sessionflow.llm.rows import sample_texts, text_column, text_keys
 
 WORDS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 18
@@ -130,20 +130,25 @@ def logistic(values: np.ndarray, labels: np.ndarray, steps: int = 30) -> tuple[f
     return float(fitted[0]), float(fitted[1])
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 800, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Trains on up to ``max_rows`` distinct toxic and twice as many clean texts of ``labelled``.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame | None = None, max_rows: int = 800, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> ToxicityModel:
+    """Trains on up to ``max_rows`` distinct toxic and twice as many clean texts of ``docs``.
 
-    The texts are those with the smallest hashes, so reruns agree. Rows without a label
+    Their labels are a column of ``docs``, or of ``labels``, which has the same ids. The texts are those with the smallest hashes, so reruns agree. Rows without a label
     are left out; null text counts as empty. Without rows of both labels every
     text scores about 0, so none is taken for toxic. Training runs on the driver: its time and
     memory follow ``max_rows``, not the corpus.
 
     All labelled rows are counted, and scores follow their share of toxic rows, not the sample's.
     """
-    rows = labelled.select(text_column(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    chosen = sample_texts(rows, "toxic", {1: max_rows, 0: 2 * max_rows})
+    key, toxic = F.xxhash64(text_column(text_col)).alias("text_key"), F.col(label_col).cast("int").alias("toxic")
+    # Texts are hashed before they meet their labels, so they don't move.
+    rows = docs.select(key, toxic) if labels is None else docs.select(id_col, key).join(labels.select(id_col, toxic), id_col)
+    keys = text_keys(rows.where("toxic is not null"), "toxic")
+    chosen = sample_texts(docs.select(text_column(text_col).alias("text")), keys, "toxic", {1: max_rows, 0: 2 * max_rows})
     model = train([row["text"] for row in chosen], [row["toxic"] for row in chosen])
-    rows_of = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    rows_of = {row["toxic"]: row["count"] for row in keys.groupBy("toxic").agg(F.sum("rows").alias("count")).collect()}
     sampled = Counter(row["toxic"] for row in chosen)
     if len(sampled) == 2:
         model.offset += float(np.log(rows_of[1] / rows_of[0]) - np.log(sampled[1] / sampled[0]))

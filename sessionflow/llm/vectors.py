@@ -33,6 +33,10 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+# Candidate pairs of one comparison whose vectors are held at once.
+PAIRS = 20_000
+
+
 def linked_pairs(left: np.ndarray, right: np.ndarray, block: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs with a cosine of at least ``similarity`` whose first near block is ``block``.
 
@@ -46,14 +50,17 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, block: int, similarity: fl
 
     part = slice(starts[block], starts[block + 1])
     apart = (a[:, part] ** 2).sum(1)[:, None] + (b[:, part] ** 2).sum(1) - 2 * a[:, part] @ b[:, part].T
-    i, j = np.nonzero(apart <= budget[block])
-    cosines = (left[i] * right[j]).sum(1) / (np.linalg.norm(left[i], axis=1) * np.linalg.norm(right[j], axis=1))
-    i, j = i[cosines >= similarity], j[cosines >= similarity]
-    if len(i):
-        near = np.add.reduceat((a[i] - b[j]) ** 2, starts[:-1], axis=1) <= budget
-        first = near.argmax(1) == block
-        i, j = i[first], j[first]
-    return i, j
+    candidates = np.flatnonzero(apart.ravel() <= budget[block])
+    sizes, others = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
+    found = [np.zeros((2, 0), int)]
+    for at in range(0, len(candidates), PAIRS):
+        i, j = np.divmod(candidates[at : at + PAIRS], len(right))
+        near = (left[i] * right[j]).sum(1) / (sizes[i] * others[j]) >= similarity
+        i, j = i[near], j[near]
+        if len(i):
+            first = (np.add.reduceat((a[i] - b[j]) ** 2, starts[:-1], axis=1) <= budget).argmax(1) == block
+            found.append(np.stack([i[first], j[first]]))
+    return tuple(np.concatenate(found, axis=1))
 
 
 def near_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
@@ -73,7 +80,8 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str = "ve
         vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label")), "vectors"
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    links = F.coalesce(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    usable = rows.where(links)
     classes = staged(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-classes")
 
     @F.pandas_udf("array<struct<block int, home boolean, cell array<int>>>")
@@ -143,5 +151,5 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str = "ve
         "linked-classes",
     )
     members = usable.join(summary, ["label", "vector"]).select("vec_id", "n_links", "component_id")
-    alone = rows.join(members.select("vec_id").distinct(), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    alone = rows.where(~links).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return members.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

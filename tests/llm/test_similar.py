@@ -72,3 +72,10 @@ def test_plans_cover_the_demand_near_the_bound():
     assert (packed[1:] == demand[1:]).all()
     assert sum(times for _, times in plan) <= 1.02 * (demand @ np.arange(129)) / 128 + 1
     assert plan_sequences(np.zeros(9, int)) == []
+
+
+def test_rows_that_share_an_id_all_stay(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, None, 0), (2, [1.0, 0.01], 0), (2, [0.0, 0.0], 0)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert sorted((row["vec_id"], row["n_links"]) for row in near_vectors(vectors).collect()) == [(1, 0), (1, 1), (2, 0), (2, 1)]
+    assert near_vectors(vectors.limit(0)).count() == 0

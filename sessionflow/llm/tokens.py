@@ -40,7 +40,9 @@ class Encoder:
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # A tokenizer that drops white space gives nothing for a blank.
         self.parts = LEADING_SPACE if self.tokenizer.encode(" ", add_special_tokens=False).ids else NO_SPACE
+        # Parts seen lately, and those seen before them: frequent parts move on, the others are forgotten.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -51,8 +53,10 @@ class Encoder:
             return self.whole([text])[0]
         parts = self.parts.findall(text)
         if len(self.known) > CACHED_PARTS:
-            self.known.clear()
-        if new := [part for part in set(parts) if part not in self.known]:
+            self.known, self.older = {}, self.known
+        if missing := [part for part in set(parts) if part not in self.known]:
+            self.known.update((part, self.older[part]) for part in missing if part in self.older)
+            new = [part for part in missing if part not in self.older]
             self.known.update(zip(new, self.whole(new), strict=True))
         return b"".join(map(self.known.__getitem__, parts))
 
@@ -121,21 +125,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     ranks[by_rank] = np.arange(len(by_rank))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def write_shard(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("control binary, data binary")
+    def packed(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([pack(shared.value[np.frombuffer(ids, "<u4")]) for ids in batch], columns=["control", "data"])
+
+    def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], batch["ids"], strict=True):
-                numbers = shared.value[np.frombuffer(ids, "<u4")]
-                rows.append((shard, doc_id, start, len(numbers), *pack(numbers)))
-                start += len(numbers)
-            yield pd.DataFrame(rows, columns=["shard", "doc_id", "start", "n_tokens", "control", "data"])
+            ends = start + batch["n_tokens"].cumsum()
+            yield batch.assign(shard=shard, start=ends - batch["n_tokens"])
+            start = int(ends.iloc[-1]) if len(ends) else start
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInPandas(write_shard, f"shard int, doc_id {id_type}, start long, n_tokens long, control binary, data binary").write.parquet(
-        f"{path}/documents"
-    )
+    # Packed ids are a third as long, so they are what moves.
+    short = encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), packed("ids").alias("ids")).select("doc_id", "n_tokens", "ids.*")
+    ordered = short.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data", "control")
+    ordered.mapInPandas(place, f"doc_id {id_type}, n_tokens long, control binary, data binary, shard int, start long").write.parquet(f"{path}/documents")
     spark = docs.sparkSession
     spark.createDataFrame(pd.DataFrame({"rank": np.arange(len(by_rank)), "id": by_rank}), "rank long, id long").write.parquet(f"{path}/ranks")
 
@@ -160,6 +165,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = documents.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
     shards = shards.select("shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
-    return documents.join(shards, "shard").select(
+    return documents.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", decode("control", "data", "n_tokens").alias("ids")
     )

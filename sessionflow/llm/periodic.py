@@ -154,16 +154,15 @@ def periodic_runs(docs: DataFrame, least: int = 6, repeats: int = 4, id_col: str
     @F.pandas_udf("runs array<struct<start long, length long, period long>>, collapsed string")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [text.encode().split() for text in batch]
-            groups = (np.cumsum([0, *map(len, texts)])[:-1] // WORDS_AT_ONCE).tolist()
-            rows, first = [], 0
-            for at in range(1, len(texts) + 1):
-                if at == len(texts) or groups[at] != groups[first]:
-                    part = texts[first:at]
-                    for words, runs in zip(part, runs_of_texts(part, least, repeats), strict=True):
+            rows, texts, size = [], [], 0
+            for at, text in enumerate(batch, 1):
+                texts.append(text.encode().split())
+                size += len(texts[-1])
+                if size >= WORDS_AT_ONCE or at == len(batch):
+                    for words, runs in zip(texts, runs_of_texts(texts, least, repeats), strict=True):
                         listed = [dict(zip(("start", "length", "period"), run, strict=True)) for run in runs.tolist()]
                         rows.append((listed, collapsed(words, runs)))
-                    first = at
+                    texts, size = [], 0
             yield pd.DataFrame(rows, columns=["runs", "collapsed"])
 
     return keyed(docs, id_col, text_col).select("doc_id", find("text").alias("found")).select("doc_id", "found.*")

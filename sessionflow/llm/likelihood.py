@@ -134,8 +134,13 @@ def likelihood(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     mixer = trained_mixer(counts, table)
 
     def scorer() -> Scorer:
-        seen = unpacked(table.value)
-        return Scorer(log_odds(seen.astype(np.float32)), familiarity(seen), mixer)
+        odds, known = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.uint8)
+        # Part by part, since the counts take more room than what is made of them.
+        for part, times in table.value.items():
+            own = slice(part * SLOTS // PARTS, (part + 1) * SLOTS // PARTS)
+            seen = np.frombuffer(zlib.decompress(times), np.uint32).reshape(-1, 2)
+            odds[own], known[own] = log_odds(seen.astype(np.float32)), familiarity(seen)
+        return Scorer(odds, known, mixer)
 
     name, shares = uuid.uuid4().hex, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -37,6 +37,20 @@ def strict_json_text(text: Column) -> Column:
     return F.when(~F.contains(text, F.lit(_MARK)), quoted)
 
 
+def unescaped(text: Column) -> Column:
+    """The text with each JSON escape as the character it stands for, even if it is not valid JSON.
+
+    Raw control characters become spaces in texts that have escapes. Escapes keep a mark for
+    their backslash while every other quote and backslash gets one, so that the text reads as
+    one JSON string.
+    """
+    escapes = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(" ")), r'\\(["\\/bfnrt]|u[0-9A-Fa-f]{4})', f"{_MARK}$1")
+    marked = F.regexp_replace(escapes, f'(?<!{_MARK})(["\\\\])', f"{_MARK}$1")
+    literal = F.replace(F.regexp_replace(marked, "[\u0001-\u001f]", " "), F.lit(_MARK), F.lit("\\"))
+    parsed = F.from_json(F.concat(F.lit('["'), literal, F.lit('"]')), "array<string>")
+    return F.when(F.contains(text, F.lit("\\")), F.coalesce(F.get(parsed, F.lit(0)), text)).otherwise(text)
+
+
 def parse_document(text: Column) -> Column:
     """Parses lenient JSON text into a VARIANT; null when the text is not valid JSON.
 

@@ -8,20 +8,24 @@ come from the skew-safe ordered scan, and per-session figures are grouped by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.time import iso_from_millis, millis_of, seconds_between, utc_date_of_millis
 from sessionflow.operators.enrich import (
     SESSION_GAP_MS,
     event_time_session_id,
+    sessions_by_arrival,
     sessions_by_event_time,
     time_on_page,
 )
 from sessionflow.operators.sessions import ordered_scan
 from sessionflow.plans.records import clean_views
-from sessionflow.plans.views import staged_clean_views
+from sessionflow.plans.views import event_time_sessions, staged_clean_views
 from sessionflow.schema import RECORD_ID
+from sessionflow.session import staged
 from sessionflow.sources.tables import read_records
 
 GAP_SWEEP_SECONDS = (60, 1_800, 21_600)
@@ -269,3 +273,33 @@ def engagement_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("dwell").alias("total_dwell_seconds"),
         F.avg("dwell").alias("avg_dwell_seconds"),
     )
+
+
+def session_basis_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day, how far sessions cut on arrival time differ from those cut on event time."""
+    return compare_bases(staged_clean_views(read_records(spark, tables_dir)))
+
+
+def compare_bases(views: DataFrame) -> DataFrame:
+    """Views, changed views, sessions and time on page per arrival date, for both kinds of sessions.
+
+    The second scan carries the first one's figures along, so the two are never joined.
+    """
+    figures = ["sequence_number", "previous_timestamp_iso", "time_spent_on_page_seconds"]
+    engaged = F.col("event_params.engaged_time")
+    found = lambda kind: [
+        F.col("_seq").alias(f"{kind}_{figures[0]}"),
+        iso_from_millis(F.col("_prev")).alias(f"{kind}_{figures[1]}"),
+        time_on_page(F.col("timestamp_ms"), F.col("_next"), F.col("_is_last"), engaged).alias(f"{kind}_{figures[2]}"),
+    ]
+    carried = [*RECORD_ID, "group_key", "arrival_ts", "timestamp_ms", "event_params"]
+    by_event = staged(event_time_sessions(views).select(*carried, *found("event")), "event-figures")
+    both = sessions_by_arrival(by_event).select("arrival_ts", *[f"event_{name}" for name in figures], *found("arrival"))
+    same = reduce(Column.__and__, [F.col(f"event_{name}").eqNullSafe(F.col(f"arrival_{name}")) for name in figures])
+    kinds = ("event", "arrival")
+    return both.groupBy(F.to_date("arrival_ts").alias("arrival_date")).agg(
+        F.count("*").alias("views"),
+        F.count_if(~same).alias("changed_views"),
+        *[F.count_if(F.col(f"{kind}_sequence_number") == 1).alias(f"{kind}_sessions") for kind in kinds],
+        *[F.sum(f"{kind}_time_spent_on_page_seconds").alias(f"{kind}_dwell_seconds") for kind in kinds],
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.plans import reports
 from sessionflow.plans.records import clean_views
-from sessionflow.plans.views import enrich_event_time
+from sessionflow.plans.views import enrich_arrival_time, enrich_event_time
 from sessionflow.sources.tables import read_records
 
 
@@ -121,3 +121,20 @@ def test_engagement_by_hour_adds_up(spark, enriched):
     assert sum(r["sessions_started"] for r in out) == len(sessions_of(rows))
     assert all(0 <= r["hour_of_day"] <= 23 for r in out)
     assert abs(sum(r["total_dwell_seconds"] for r in out) - sum(r["time_spent_on_page_seconds"] for r in rows)) < 1e-6
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_bases_are_compared_view_by_view(spark, data_dir, folder):
+    records = read_records(spark, f"{data_dir}/{folder}")
+    views = clean_views(records)
+    figures = ["sequence_number", "previous_timestamp_iso", "time_spent_on_page_seconds"]
+    by_view = lambda rows: {(r["kafka_partition"], r["kafka_offset"]): [r[name] for name in figures] for r in rows.collect()}
+    event, arrival = by_view(enrich_event_time(views)), by_view(enrich_arrival_time(views))
+    want = defaultdict(lambda: [0] * 6)
+    for row in views.select("kafka_partition", "kafka_offset", F.to_date("arrival_ts")).collect():
+        one, other = event[row[0], row[1]], arrival[row[0], row[1]]
+        added = [1, one != other, one[0] == 1, other[0] == 1, one[2], other[2]]
+        want[row[2]] = [a + b for a, b in zip(want[row[2]], added)]
+    got = {row[0]: list(row)[1:] for row in reports.session_basis_reconciliation(spark, f"{data_dir}/{folder}").collect()}
+    assert got.keys() == want.keys() and all(got[day] == pytest.approx(want[day]) for day in want)
+    assert sum(row[1] for row in got.values()) > 0

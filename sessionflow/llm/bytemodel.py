@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 ORDER = 5
 # Hashed contexts of all orders share so many slots, however much text is counted.
@@ -44,13 +45,16 @@ def windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def decisions(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots of all contexts (orders, decisions) and bits of the eight decisions behind each window's last byte."""
     last = (found & np.uint64(255)).astype(np.int64)[:, None]
-    # The bits already known, with a leading one.
-    known = ((last | 256) >> (8 - BITS)).astype(np.uint64)
-    slots = np.empty((ORDER + 1, len(found), 8), np.int64)
+    # A context and half a byte share neighbouring slots, told apart by the half's bits known so far, with a leading one.
+    halves = np.hstack([last >> 4, last & 15])
+    known = (halves[..., None] | 16) >> (4 - BITS[:4])
+    half = np.hstack([0 * last, last >> 4 | 16]).astype(np.uint64)
+    slots = np.empty((ORDER + 1, len(found), 2, 4), np.int64)
     for order in range(ORDER + 1):
         context = (found >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1) | np.uint64(order << 8 * ORDER)
-        mixed = (context[:, None] << np.uint64(8) | known) * ODD[0]
-        slots[order] = (mixed ^ (mixed >> np.uint64(29))) * ODD[1] >> np.uint64(65 - SLOTS.bit_length())
+        mixed = (context[:, None] << np.uint64(8) | half) * ODD[0]
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * ODD[1] >> np.uint64(65 - SLOTS.bit_length())
+        np.bitwise_xor(mixed.astype(np.int64)[..., None], known, out=slots[order])
     return slots.reshape(ORDER + 1, -1), ((last >> (7 - BITS)) & 1).ravel()
 
 
@@ -71,7 +75,7 @@ def familiarity(seen: np.ndarray) -> np.ndarray:
 
 def gates(known: np.ndarray) -> np.ndarray:
     """The set of weights, by the longest context seen and how often it was, from familiarities (orders, decisions)."""
-    longest = np.maximum((known > 0).cumprod(0).sum(0) - 1, 0)
+    longest = np.maximum(np.logical_and.accumulate(known > 0).sum(0) - 1, 0)
     return 4 * longest + np.maximum(np.take_along_axis(known, longest[None], 0)[0].astype(np.int64) - 1, 0)
 
 
@@ -149,13 +153,18 @@ class Scorer:
     REMEMBERED = 1 << 21
 
     def __init__(self, odds: np.ndarray, known: np.ndarray, mixer: Mixer):
-        self.odds, self.known, self.mixer = odds, known, mixer
+        """Takes over ``odds``: their last three bits give way to ``known``, so that a slot is looked up once."""
+        self.odds, self.mixer = odds, mixer
+        bits = odds.view(np.uint32)
+        bits &= np.uint32(~7 & 0xFFFFFFFF)
+        bits |= known
         self.keys, self.logs = np.full(self.REMEMBERED, ~np.uint64(0)), np.zeros(self.REMEMBERED, np.float32)
 
     def last_bytes(self, found: np.ndarray) -> np.ndarray:
         """Log10 probability of each window's last byte after the others."""
         slots, bits = decisions(found)
-        one = self.mixer.chance(self.odds[slots], gates(self.known[slots]))
+        odds = self.odds[slots]
+        one = self.mixer.chance(odds, gates((odds.view(np.uint32) & np.uint32(7)).astype(np.uint8)))
         return np.log10(np.where(bits == 1, one, 1 - one)).reshape(-1, 8).sum(1)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
@@ -164,7 +173,7 @@ class Scorer:
             place = (found * ODD[0] >> np.uint64(65 - self.REMEMBERED.bit_length())).astype(np.int64)
             logs, missed = self.logs[place].astype(float), np.flatnonzero(self.keys[place] != found)
             if len(missed):
-                fresh, back = np.unique(found[missed], return_inverse=True)
+                back, fresh = pd.factorize(found[missed])
                 values = np.concatenate([self.last_bytes(fresh[at : at + 5000]) for at in range(0, len(fresh), 5000)]).astype(np.float32)
                 logs[missed] = values[back]
                 own = place[missed]

@@ -22,6 +22,8 @@ from sessionflow.session import staged
 
 # The table of contexts is summed up in so many parts.
 PARTS = 64
+# Windows that a task holds to add them up before they are shuffled.
+WINDOWS = 1 << 21
 # Texts whose words are counted together.
 BLOCK = 2000
 
@@ -30,10 +32,18 @@ def window_counts(rows: DataFrame) -> DataFrame:
     """``window, times`` of every byte and the bytes before it in the training texts, in no order that tells rare ones."""
 
     def tally(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: list[pd.DataFrame] = []
+        add = lambda: pd.concat(parts).groupby("window", sort=False, as_index=False).sum()
         for batch in batches:
             for found, _ in windows([text.encode() for text in batch["text"]]):
                 codes, distinct = pd.factorize(found)
-                yield pd.DataFrame({"window": distinct.astype(np.int64), "times": np.bincount(codes)})
+                parts.append(pd.DataFrame({"window": distinct.astype(np.int64), "times": np.bincount(codes)}))
+                if sum(map(len, parts)) > WINDOWS:
+                    parts = [add()]
+                    if len(parts[0]) > WINDOWS // 2:
+                        yield parts.pop()
+        if parts:
+            yield add()
 
     return rows.where("learn").select("text").mapInPandas(tally, "window long, times long").groupBy("window").agg(F.sum("times").alias("times")).sortWithinPartitions(F.xxhash64("window"))
 

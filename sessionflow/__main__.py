@@ -50,7 +50,6 @@ JOBS = {
     "related_pages": related.related_pages,
     "open_session_load": visitors.open_session_load,
     "visitor_retention": visitors.visitor_retention,
-    "erase_visitor": privacy.erase_visitor,
     "pseudonymised_topic_copy": privacy.pseudonymised_topic_copy,
     "land_topic_records": topic.land_topic_records,
     "hot_key_report": topic.hot_key_report,

@@ -8,7 +8,7 @@ SCHEMA = "vec_id long, embedding array<double>, label int, id string, anchor str
 
 
 def plain_negatives(rows, is_anchor):
-    rows = [(vec_id, np.floor(256 * np.array(vector)), label) for vec_id, vector, label in rows]
+    rows = [(vec_id, np.array([int(x) for x in np.floor(256 * np.array(vector))], object), label) for vec_id, vector, label in rows]
     found = []
     for anchor, own, label in rows:
         if is_anchor(anchor):
@@ -34,6 +34,17 @@ def test_negatives_equal_brute_force_in_several_blocks(spark, monkeypatch):
     assert len(found) > 100
 
 
+def test_scores_of_large_components_are_exact(spark):
+    """Scores beyond 2^53 that differ by a few units, or sit at the limits."""
+    draws = np.random.default_rng(8)
+    centre = draws.integers(10**5, 10**6, 12) * 1.0
+    rows = [(at, (centre + draws.integers(0, 3, 12) / 256).tolist(), at % 3) for at in range(120)]
+    rows += [(120 + at, (centre * 0.8 + draws.integers(-2, 3, 12) / 256).tolist(), 3) for at in range(40)]
+    found = hard_negatives(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), F.col("vec_id") % 10 == 0).collect()
+    assert sorted(map(tuple, found)) == plain_negatives(rows, lambda vec_id: vec_id % 10 == 0)
+    assert min(row["negative_score"] for row in found) > 2**53
+
+
 def test_without_anchors_or_rows_there_are_no_negatives(spark):
     vectors = spark.createDataFrame([(1, [1.0, 2.0], 0, "x", None)], SCHEMA)
     assert hard_negatives(vectors, F.lit(False)).count() == 0

@@ -209,11 +209,19 @@ def first_deliveries(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("record_key", "value").agg(first).select("_first.kafka_partition", "_first.kafka_offset")
 
 
+def without_retries(records: DataFrame) -> DataFrame:
+    """Clean views of first deliveries.
+
+    There are nearly as many first deliveries as views, which estimates of the aggregate's size
+    miss, so the join is told to shuffle them and not to gather them for a broadcast.
+    """
+    clean = decoded_records(records).where(F.col("reject_reason").isNull())
+    return clean.select(*CLEAN_COLUMNS).join(first_deliveries(clean).hint("merge"), on=RECORD_ID, how="left_semi")
+
+
 def dedupe_retried_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched page views with producer retries removed (first delivery kept)."""
-    clean = decoded_records(read_records(spark, tables_dir)).where(F.col("reject_reason").isNull())
-    views = clean.select(*CLEAN_COLUMNS).join(first_deliveries(clean), on=RECORD_ID, how="left_semi")
-    return enrich_event_time(staged(views, "first-deliveries"))
+    return enrich_event_time(staged(without_retries(read_records(spark, tables_dir)), "first-deliveries"))
 
 
 def json_lines_output(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

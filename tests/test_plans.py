@@ -2,7 +2,7 @@
 
 import re
 
-from sessionflow.plans.views import enrich_event_time, staged_clean_views
+from sessionflow.plans.views import enrich_event_time, staged_clean_views, without_retries
 from sessionflow.sources.tables import read_records
 
 
@@ -32,3 +32,8 @@ def test_scan_shuffles_full_rows_once_and_reads_pruned_columns(spark, small):
     assert "SortMergeJoin" in plan
     # The joined rows are not shuffled again: one sort-merge join on (key, bucket).
     assert plan.count("SortMergeJoin") == 1
+
+
+def test_first_deliveries_are_not_gathered_for_a_broadcast(spark, small):
+    plan = executed_plan(without_retries(read_records(spark, small)))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

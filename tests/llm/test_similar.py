@@ -2,10 +2,12 @@ import random
 
 import numpy as np
 
+from sessionflow.llm import vectors as vector_groups
 from sessionflow.llm.nearcopies import near_copies
 from sessionflow.llm.packing import plan_sequences
 from sessionflow.llm.tokens import pack, unpack
 from sessionflow.llm.vectors import near_vectors
+from sessionflow.session import staged
 
 
 def test_near_copies_link_through_others_and_odd_rows_stay_alone(documents, odd_rows):
@@ -55,6 +57,28 @@ def test_vectors_equal_brute_force(spark):
     assert [result[at] for at in (61, 62, 63, 64)] == [0, 0, 0, 0]
 
 
+def test_vectors_meet_once_for_two_neighbouring_cells(spark, monkeypatch):
+    """Made-up vectors of floats: each is sent to at most five cells of a block besides its own, as floats."""
+    written = {}
+
+    def keep(df, name, **options):
+        written[name] = staged(df, name, **options)
+        return written[name]
+
+    monkeypatch.setattr(vector_groups, "staged", keep)
+    draws = np.random.default_rng(5)
+    base = draws.normal(size=(8, 16))
+    made = np.repeat(base, 12, axis=0) + draws.normal(scale=0.2, size=(96, 16))
+    made = made.astype(np.float32)
+    rows = spark.createDataFrame([(at, vector.tolist(), 1) for at, vector in enumerate(made)], "vec_id long, embedding array<float>, label int")
+    result = {row["vec_id"]: row["n_links"] for row in near_vectors(rows).collect()}
+    turned = made.astype(float) / np.linalg.norm(made.astype(float), axis=1, keepdims=True)
+    assert [result[at] for at in range(96)] == ((turned @ turned.T >= 0.93).sum(1) - 1).tolist()
+    assert sum(result.values()) > 96
+    assert written["vector-cells"].count() == 96 * 8 * 6
+    assert written["vector-classes"].schema["vector"].dataType.simpleString() == "array<float>"
+
+
 def test_numbers_survive_packing():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     assert (unpack(*pack(numbers), len(numbers)) == numbers).all()

@@ -225,13 +225,13 @@ def dedupe_retried_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_lines_output(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encodes each enriched view as one JSON line and writes them as text files."""
+    """Encodes each enriched view as one JSON line and writes them as gzipped text files."""
     out = output_dir or work_dir(spark, "json-lines")
     views = enriched_views(read_records(spark, tables_dir))
     lines = json_lines(views)
     lines.write.mode("errorifexists").parquet(f"{out}/lines")
     written = spark.read.parquet(f"{out}/lines")
-    written.select(F.col("json").alias("value")).write.mode("errorifexists").text(f"{out}/text")
+    written.select(F.col("json").alias("value")).write.mode("errorifexists").text(f"{out}/text", compression="gzip")
     return written
 
 

@@ -45,6 +45,7 @@ def test_jobs_write_every_view_once(spark, small, tmp_path):
     clean = clean_views(spark.read.parquet(f"{small}/page_view_records.parquet")).count()
     assert json_lines_output(spark, small, str(tmp_path / "lines")).count() == clean
     assert spark.read.text(str(tmp_path / "lines" / "text")).count() == clean
+    assert {name.suffix for name in (tmp_path / "lines" / "text").glob("part-*")} == {".gz"}
     published = []
     keyed_topic_publish(spark, small, sink=lambda rows: published.append((rows.columns, rows.count())), output_dir=str(tmp_path / "keyed"))
     assert published == [(["key", "value"], clean)]

@@ -82,8 +82,8 @@ def json_lines(views: DataFrame) -> DataFrame:
 
 
 def write_json_lines(views: DataFrame, path: str) -> None:
-    """Writes one JSON line per view as text files."""
-    views.select(view_json().alias("value")).write.mode("errorifexists").text(path)
+    """Writes one JSON line per view as gzipped text files, since the lines repeat their field names."""
+    views.select(view_json().alias("value")).write.mode("errorifexists").text(path, compression="gzip")
 
 
 # Staged flagship job.

@@ -23,6 +23,7 @@ def test_json_lines_give_the_views_back(spark, tmp_path):
     enriched = enrich_event_time(views(spark))
     write_json_lines(enriched, str(tmp_path / "json"))
     lines = [row["value"] for row in spark.read.text(str(tmp_path / "json")).collect()]
+    assert {name.suffix for name in (tmp_path / "json").glob("part-*")} == {".gz"}
     found = {row["sequence_number"]: row for row in map(json.loads, lines)}
     assert len(lines) == len(found) == 3
     assert (found[1]["page_id"], found[1]["event_params"]["page_title"]) == ('p "1"\\', "Line\nbreak é")

@@ -151,3 +151,28 @@ def test_walk_groups_grow_with_the_rows():
 
     assert walk_groups(1000, cores=8) == 16
     assert walk_groups(10**9, cores=8) * GROUP_ROWS >= 10**9
+
+
+def test_walks_take_no_more_steps_for_more_segments():
+    import sys
+
+    import pandas as pd
+
+    from sessionflow.operators.panes import _CHUNK_KEYS, _pane_walkers
+
+    def calls(segments):
+        # Two views 20 s apart and a third after 15 s more, in every segment.
+        rows = [("u", 10**9 * at, 10**9 * at, 0, 10**9 * at, 0, 3 * at + i, 10**9 * at + after) for at in range(segments) for i, after in enumerate([0, 20_000_000, 35_000_000])]
+        views = pd.DataFrame(rows, columns=[*_CHUNK_KEYS, "_chunk_start", "kafka_partition", "kafka_offset", "_arrival_us"])
+        transfers, resolve, number = _pane_walkers(30_000_000, 600_000_000, list(_CHUNK_KEYS))
+        made = []
+        sys.setprofile(lambda frame, event, arg: made.append(1) if event == "call" else None)
+        try:
+            numbered = number(views.merge(resolve(transfers(views)), on=_CHUNK_KEYS))
+        finally:
+            sys.setprofile(None)
+        assert numbered.sort_values("kafka_offset")["_local_pane"].tolist() == [1, 1, 2] * segments
+        return len(made)
+
+    calls(10)
+    assert calls(1000) < 2 * calls(10)

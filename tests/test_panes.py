@@ -176,3 +176,29 @@ def test_walks_take_no_more_steps_for_more_segments():
 
     calls(10)
     assert calls(1000) < 2 * calls(10)
+
+
+def late_views(spark):
+    # Made-up crawler: 400 views about 4 s apart, one in ten of them minutes late, and a short session of another user.
+    import random
+
+    rng = random.Random(3)
+    base = 1_700_000_000_000
+    rows = [(0, i, "crawler", payload(user="crawler", ts=base + 4000 * i - rng.choice([0] * 9 + [rng.randint(0, 900_000)])), base + 4000 * i) for i in range(400)]
+    rows += [(1, i, "u", payload(user="u", ts=base + s * 1000), base + i * 20_000) for i, s in enumerate([7, 3, 3, 90])]
+    return clean_views(records(spark, rows), dedupe=False)
+
+
+def test_late_views_change_accumulating_panes_as_in_a_plain_enrichment(spark):
+    from sessionflow.operators.panes import all_in_panes, enrich_panes, first_panes
+
+    clock = F.lit("2026-01-01 00:00:00").cast("timestamp")
+    got = accumulating_panes(late_views(spark), clock)
+    want = enrich_panes(all_in_panes(first_panes(late_views(spark))), clock)
+    assert got.schema == want.schema
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_accumulating_pane_rows_are_made_after_the_last_shuffle(spark):
+    plan = accumulating_panes(late_views(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(sequence(") < plan.index("Exchange")

@@ -202,3 +202,15 @@ def test_late_views_change_accumulating_panes_as_in_a_plain_enrichment(spark):
 def test_accumulating_pane_rows_are_made_after_the_last_shuffle(spark):
     plan = accumulating_panes(late_views(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.index("explode(sequence(") < plan.index("Exchange")
+
+
+def test_replaced_pane_rows_are_dropped_before_the_merge_moves_them():
+    import pyarrow as pa
+
+    from sessionflow.plans.panes import newest_of_batch
+
+    rows = [(0, 1, 1), (0, 1, 2), (0, 1, 3), (1, 1, 2), (1, 1, 1), (0, 2, 5)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(["kafka_partition", "kafka_offset", "pane_index"], row, strict=True)) for row in rows])
+    (kept,) = newest_of_batch([batch])
+    assert [tuple(row.values()) for row in kept.to_pylist()] == [(0, 1, 3), (1, 1, 2), (0, 2, 5)]
+    assert next(newest_of_batch([batch.slice(0, 0)])).num_rows == 0
